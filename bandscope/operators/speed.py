@@ -55,11 +55,11 @@ def latest_quarters(tiles: DataFrame, as_of_year: int, as_of_quarter: int, lookb
     )
 
 
-def select_quarters(wanted: Sequence[tuple[str, int, int]]) -> Column:
+def select_quarters(wanted: Sequence[tuple[str, int, int]], type_col: str = "type") -> Column:
     """Predicate keeping the given (type, year, quarter) combinations (pushed to the scan)."""
     cond = F.lit(False)
     for t, yr, q in wanted:
-        cond = cond | ((F.col("type") == t) & (F.col("year") == yr) & (F.col("quarter") == q))
+        cond = cond | ((F.col(type_col) == t) & (F.col("year") == yr) & (F.col("quarter") == q))
     return cond
 
 

@@ -89,33 +89,53 @@ def _delete_own(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
+def _key_match(keys: list[str], values: list[tuple]):
+    """Predicate: the row's ``keys`` equal one of the ``values`` tuples."""
+    from pyspark.sql import functions as F
+
+    cond = F.lit(False)
+    for tup in values:
+        one = F.lit(True)
+        for k, v in zip(keys, tup):
+            one = one & F.col(k).eqNullSafe(F.lit(v))
+        cond = cond | one
+    return cond
+
+
 def replace_partitions(
     spark: SparkSession,
     table: str,
     new_rows: DataFrame,
-    key: str,
     keys: list[str],
+    values: list[tuple],
 ) -> DataFrame:
-    """Replace every row of the given partition ``keys`` of ``table`` with ``new_rows``.
+    """Replace every row of the partitions ``values`` (tuples over ``keys``) of ``table``.
 
-    Rows of other keys stay as they are; a chosen key without new rows ends
-    with no rows; the table is created when absent; running it twice with the
-    same input leaves the same table.  The table is partitioned by ``key``.
+    Rows of other partitions stay as they are; a chosen partition without
+    new rows ends with no rows; the table is created when absent; running it
+    twice with the same input leaves the same table.  The table is
+    partitioned by ``keys``.
 
     The merged table is staged under the checkpoint folder first, because a
     Spark job cannot overwrite a path it is reading; the staging copy is
-    made by this call and removed by it.
+    made by this call and removed by it.  Tables replaced this way are
+    summaries bounded by their partition keys, so restaging them is cheap.
     """
     schema = new_rows.schema
+    columns = new_rows.columns
     if _path_exists(spark, table):
-        prior = spark.read.schema(schema).parquet(table).select(*new_rows.columns)
-        kept = prior.where(~prior[key].isin(keys) | prior[key].isNull())
-        merged = kept.unionByName(new_rows)
+        prior = spark.read.schema(schema).parquet(table).select(*columns)
+        merged = prior.where(~_key_match(keys, values)).unionByName(new_rows)
     else:
         merged = new_rows
     stage = scratch_path(spark, "replace")
-    merged.write.mode("overwrite").partitionBy(key).parquet(stage)
-    staged = spark.read.schema(schema).parquet(stage).select(*new_rows.columns)
-    staged.write.mode("overwrite").partitionBy(key).parquet(table)
+    merged.write.mode("overwrite").partitionBy(*keys).parquet(stage)
+    staged = spark.read.schema(schema).parquet(stage).select(*columns)
+    staged.write.mode("overwrite").partitionBy(*keys).parquet(table)
     _delete_own(spark, stage)
-    return spark.read.schema(schema).parquet(table).select(*new_rows.columns)
+    return spark.read.schema(schema).parquet(table).select(*columns)
+
+
+def overwrite_partitions(df: DataFrame, table: str, keys: list[str]) -> None:
+    """Overwrite only the partitions of ``table`` that ``df`` has rows for (idempotent)."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(table)
