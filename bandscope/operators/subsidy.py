@@ -135,10 +135,15 @@ def unattributed_projects(projects: DataFrame, locations: DataFrame) -> DataFram
     )
 
 
-def figure_rows(state_figures: DataFrame, figure: str) -> DataFrame:
-    """Rows of one published figure with their state from either header."""
+def figure_rows(state_figures: DataFrame, figure: str, prefer: str = "state_usps") -> DataFrame:
+    """Rows of one published figure with their state from either header.
+
+    Files carry the state under ``state_usps`` or ``state``; ``prefer`` names
+    the header used when a row has both.
+    """
+    other = "state" if prefer == "state_usps" else "state_usps"
     return state_figures.where(F.col("figure") == figure).withColumn(
-        "state_usps", F.coalesce(F.col("state_usps"), F.col("state"))
+        "state_usps", F.coalesce(F.col(prefer), F.col(other))
     )
 
 
@@ -148,7 +153,7 @@ def verified_costs(state_figures: DataFrame) -> DataFrame:
     Amounts of exactly ``?`` are dropped; any other amount that does not
     parse as a number fails the job, naming it.
     """
-    rows = figure_rows(state_figures, "verified_deployment_cost").where(F.col("value") != "?")
+    rows = figure_rows(state_figures, "verified_deployment_cost", prefer="state").where(F.col("value") != "?")
     parsed = F.col("value").try_cast("double")
     checked = rows.withColumn("_amount", parsed).where(
         fail_when(F.col("_amount").isNull(), F.concat(F.lit("verified cost is not a number: "), F.col("value")))
