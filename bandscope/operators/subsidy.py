@@ -212,7 +212,8 @@ def resolve_awards(required: DataFrame, verified: DataFrame, totals: DataFrame,
     best = tiers.groupBy("state_usps").agg(
         F.min(F.struct("_tier", "provisional_award_usd", "source", "ntia_updated_date")).alias("_best")
     )
-    req = required.select("state_usps").distinct()
+    # A figure row without any state names no state to resolve.
+    req = required.where(F.col("state_usps").isNotNull()).select("state_usps").distinct()
     joined = req.join(best, ["state_usps"], "left").where(
         fail_when(F.col("_best").isNull(), F.concat(F.lit("no award source covers state "), F.coalesce(F.col("state_usps"), F.lit("null"))))
     )
@@ -233,11 +234,14 @@ def award_comparison(
     """Award against allocation, per GSO satellite location and in benchmark months.
 
     ``allocations`` has one row per allocation figure (state_usps, value);
+    a row without a state cannot be matched to an award and is left out;
     ``gso_locations`` one row per state (state_usps, locations_served);
     ``benchmark`` one row (benchmark_monthly_usd), joined as a one-row
     broadcast.  A state without an award fails the job.
     """
-    alloc = allocations.select("state_usps", F.col("value").try_cast("double").alias("original_allocation_usd"))
+    alloc = allocations.where(F.col("state_usps").isNotNull()).select(
+        "state_usps", F.col("value").try_cast("double").alias("original_allocation_usd")
+    )
     aw = awards.select(
         "state_usps",
         F.col("provisional_award_usd"),

@@ -76,7 +76,8 @@ tiers AS (
   UNION ALL SELECT state_usps, 2, total_usd, 'granular_fallback', NULL FROM t
   UNION ALL SELECT state_usps, 3, amount, 'legacy_unverified', NULL FROM legacy),
 best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY state_usps ORDER BY tier) AS rn FROM tiers) WHERE rn = 1),
-req AS (SELECT DISTINCT coalesce(state_usps, state) AS state_usps FROM state_figures WHERE figure = 'original_allocation')
+req AS (SELECT DISTINCT coalesce(state_usps, state) AS state_usps FROM state_figures
+        WHERE figure = 'original_allocation' AND coalesce(state_usps, state) IS NOT NULL)
 SELECT req.state_usps, best.amount AS provisional_award_usd, best.source, best.ntia_updated_date
 FROM req LEFT JOIN best ON req.state_usps = best.state_usps
 """
@@ -86,7 +87,7 @@ WITH a AS ({PROVISIONAL_AWARDS_SQL}),
 s AS ({AVAILABILITY_SUMMARY_SQL}),
 b AS ({BENCHMARK_PRICE_SQL}),
 alloc AS (SELECT coalesce(state_usps, state) AS state_usps, TRY_CAST(value AS DOUBLE) AS original_allocation_usd
-          FROM state_figures WHERE figure = 'original_allocation'),
+          FROM state_figures WHERE figure = 'original_allocation' AND coalesce(state_usps, state) IS NOT NULL),
 j AS (
   SELECT alloc.state_usps, alloc.original_allocation_usd, a.provisional_award_usd, a.source AS provisional_award_source,
          g.locations_served AS gso_satellite_locations, b.benchmark_monthly_usd
