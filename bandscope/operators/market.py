@@ -83,14 +83,17 @@ def technology_summary(resolved: DataFrame) -> DataFrame:
     map-side partial aggregate, which collapses a hot provider or state to
     one row per distinct combination per task.  Stage two takes exact
     interpolated medians with ``percentile(x, 0.5, count)`` over those
-    weighted rows, so no group ever buffers its raw rows.
+    weighted rows, so no group ever buffers its raw rows.  Distinct brands
+    are counted as the size of the group's brand set (brands per state and
+    technology are few), which keeps stage two to one shuffle instead of the
+    two that a distinct-count rewrite adds.
     """
     keys = ["state_usps", "technology_label"]
     down, up = "max_advertised_download_speed", "max_advertised_upload_speed"
     weighted = resolved.groupBy(*keys, "brand_name", down, up).agg(F.count(F.lit(1)).alias("_n"))
     return weighted.groupBy(*keys).agg(
         F.sum("_n").alias("locations_served"),
-        F.count_distinct("brand_name").alias("unique_providers"),
+        F.size(F.collect_set("brand_name")).cast("long").alias("unique_providers"),
         F.percentile(down, F.lit(0.5), F.col("_n")).alias("median_max_down_mbps"),
         F.percentile(up, F.lit(0.5), F.col("_n")).alias("median_max_up_mbps"),
     ).select(*SUMMARY_COLUMNS)

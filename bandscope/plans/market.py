@@ -29,10 +29,10 @@ def state_provider_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.local_prices(read_table(spark, base_dir, "top_providers"), read_table(spark, base_dir, "provider_prices"))
 
 
-def cost_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+def cost_comparison(spark: SparkSession, base_dir: str, summary: DataFrame | None = None) -> DataFrame:
     """Summary rows with their local or national plan and unit costs."""
     return ops.attach_prices(
-        availability_summary(spark, base_dir),
+        summary if summary is not None else availability_summary(spark, base_dir),
         national_plans(spark, base_dir),
         state_provider_prices(spark, base_dir),
     )

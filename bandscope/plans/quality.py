@@ -23,6 +23,41 @@ from bandscope.plans.speed import latest_speed
 from bandscope.sources.tables import INPUT_SCHEMAS, read_table, table_path
 
 
+class CheckInputs:
+    """Published tables the checks read, each computed at most once.
+
+    With ``materialize`` each table is checkpointed (written to the
+    session's checkpoint folder) when first used, so a report running many
+    checks scans the raw inputs once per table and later checks read the
+    small checkpointed result.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, out_dir: str | None = None, materialize: bool = False):
+        self.spark = spark
+        self.base_dir = base_dir
+        self.out_dir = out_dir
+        self.materialize = materialize
+        self._tables: dict[str, DataFrame] = {}
+
+    def _get(self, name: str, build) -> DataFrame:
+        if name not in self._tables:
+            df = build()
+            self._tables[name] = df.checkpoint(eager=True) if self.materialize else df
+        return self._tables[name]
+
+    def summary(self) -> DataFrame:
+        return self._get("summary", lambda: availability_summary(self.spark, self.base_dir))
+
+    def costs(self) -> DataFrame:
+        return self._get("costs", lambda: cost_comparison(self.spark, self.base_dir, self.summary()))
+
+    def income(self) -> DataFrame:
+        return self._get("income", lambda: income(self.spark, self.base_dir))
+
+    def speed(self) -> DataFrame:
+        return self._get("speed", lambda: latest_speed(self.spark, self.base_dir))
+
+
 def check_required_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per required (table, column): whether the stored table has that column.
 
@@ -56,12 +91,13 @@ def check_domain_values(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
-def check_state_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+def check_state_coverage(spark: SparkSession, base_dir: str, inputs: CheckInputs | None = None) -> DataFrame:
     """States missing from the availability summary or from either network's latest speeds."""
+    inputs = inputs or CheckInputs(spark, base_dir)
     expected = spark.createDataFrame([(s,) for s in STATES_AND_DC], "state_usps string")
-    speed = latest_speed(spark, base_dir)
+    speed = inputs.speed()
     checks = {
-        "availability": availability_summary(spark, base_dir),
+        "availability": inputs.summary(),
         "speed_fixed": speed.where(F.col("network_type") == "fixed"),
         "speed_mobile": speed.where(F.col("network_type") == "mobile"),
     }
@@ -94,22 +130,23 @@ def check_unique_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
-def check_satellite_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+def check_satellite_rows(spark: SparkSession, base_dir: str, inputs: CheckInputs | None = None) -> DataFrame:
     """States whose availability summary lacks a GSO or LEO satellite row."""
-    summary = availability_summary(spark, base_dir)
+    summary = (inputs or CheckInputs(spark, base_dir)).summary()
     return ops.required_members(summary, "state_usps", "technology_label", [GSO, LEO], "missing_label")
 
 
-def check_value_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
+def check_value_ranges(spark: SparkSession, base_dir: str, inputs: CheckInputs | None = None) -> DataFrame:
     """Published figures outside plausible bounds; rules are named by the column they check."""
-    costs = cost_comparison(spark, base_dir)
-    summary = availability_summary(spark, base_dir)
+    inputs = inputs or CheckInputs(spark, base_dir)
+    costs = inputs.costs()
+    summary = inputs.summary()
     keyed = [F.col("state_usps"), F.col("technology_label")]
     no_label = [F.col("state_usps"), F.lit(None).cast("string").alias("technology_label")]
     parts = [
         ops.outside_range(costs, "monthly_price_usd", "monthly_price_usd", lo=10, hi=200, keys=keyed),
         ops.outside_range(costs, "cost_per_fcc_median_mbps_usd", "cost_per_fcc_median_mbps_usd", above=0, keys=keyed),
-        ops.outside_range(income(spark, base_dir), "median_household_income_usd", "median_household_income_usd", lo=30000, hi=200000, keys=no_label),
+        ops.outside_range(inputs.income(), "median_household_income_usd", "median_household_income_usd", lo=30000, hi=200000, keys=no_label),
         ops.outside_range(summary, "locations_served", "locations_served", lo=1, skip_nulls=False, keys=keyed),
         ops.outside_range(summary, "median_max_down_mbps", "median_max_down_mbps", lo=0, skip_nulls=False, keys=keyed),
         ops.outside_range(summary, "median_max_up_mbps", "median_max_up_mbps", lo=0, skip_nulls=False, keys=keyed),
@@ -120,11 +157,12 @@ def check_value_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
-def check_constant_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+def check_constant_benchmark(spark: SparkSession, base_dir: str, inputs: CheckInputs | None = None) -> DataFrame:
     """The LEO unit cost is one value everywhere, and incomes come from one year."""
-    leo = cost_comparison(spark, base_dir).where(F.col("technology_label") == LEO)
+    inputs = inputs or CheckInputs(spark, base_dir)
+    leo = inputs.costs().where(F.col("technology_label") == LEO)
     return ops.distinct_count_check(leo, "leo_cost", "cost_per_fcc_median_mbps_usd").unionByName(
-        ops.distinct_count_check(income(spark, base_dir), "income_year", "year")
+        ops.distinct_count_check(inputs.income(), "income_year", "year")
     )
 
 
@@ -143,12 +181,15 @@ def check_price_references(spark: SparkSession, base_dir: str) -> DataFrame:
     return no_row.unionByName(blank)
 
 
-def check_map_consistency(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def check_map_consistency(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, inputs: CheckInputs | None = None
+) -> DataFrame:
     """Published map rows whose cheapest technology differs from a fresh recomputation."""
-    published = state_map_job(spark, base_dir, out_dir).select(
+    inputs = inputs or CheckInputs(spark, base_dir, out_dir)
+    published = state_map_job(spark, base_dir, out_dir, costs=inputs.costs(), summary=inputs.summary()).select(
         "state_usps", F.col("cheapest_technology").alias("map_value")
     )
-    fresh = market_ops.cheapest_technology(cost_comparison(spark, base_dir)).select(
+    fresh = market_ops.cheapest_technology(inputs.costs()).select(
         "state_usps", F.col("cheapest_technology").alias("recomputed_value")
     )
     joined = published.join(F.broadcast(fresh), ["state_usps"], "left")
@@ -156,17 +197,22 @@ def check_map_consistency(spark: SparkSession, base_dir: str, out_dir: str | Non
 
 
 def data_quality_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One row per check with its violation count, counted in one Spark job."""
+    """One row per check with its violation count.
+
+    The published tables the checks share are computed once and
+    checkpointed; the counts themselves run as one Spark job.
+    """
+    inputs = CheckInputs(spark, base_dir, out_dir, materialize=True)
     violations = {
         "check_required_columns": check_required_columns(spark, base_dir).where(~F.col("present")),
         "check_domain_values": check_domain_values(spark, base_dir),
-        "check_state_coverage": check_state_coverage(spark, base_dir),
+        "check_state_coverage": check_state_coverage(spark, base_dir, inputs),
         "check_unique_keys": check_unique_keys(spark, base_dir),
-        "check_satellite_rows": check_satellite_rows(spark, base_dir),
-        "check_value_ranges": check_value_ranges(spark, base_dir),
+        "check_satellite_rows": check_satellite_rows(spark, base_dir, inputs),
+        "check_value_ranges": check_value_ranges(spark, base_dir, inputs),
         "check_price_references": check_price_references(spark, base_dir),
-        "check_map_consistency": check_map_consistency(spark, base_dir, out_dir),
-        "check_constant_benchmark": check_constant_benchmark(spark, base_dir).where(~F.col("passed")),
+        "check_map_consistency": check_map_consistency(spark, base_dir, out_dir, inputs),
+        "check_constant_benchmark": check_constant_benchmark(spark, base_dir, inputs).where(~F.col("passed")),
     }
     parts = [
         df.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(name).alias("check_name"), "violations")

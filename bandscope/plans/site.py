@@ -91,22 +91,29 @@ MAP_PROPERTIES = [
 ]
 
 
-def state_map(spark: SparkSession, base_dir: str) -> DataFrame:
+def state_map(
+    spark: SparkSession,
+    base_dir: str,
+    costs: DataFrame | None = None,
+    summary: DataFrame | None = None,
+) -> DataFrame:
     """One row per state region with its shape, cheapest technology, LEO cost and award figures.
 
     Every joined side has at most one row per state, so each is broadcast.
+    ``costs`` and ``summary`` reuse an already computed cost comparison and
+    availability summary.
     """
     regions = allowed_regions(read_table(spark, base_dir, "boundaries"), allow=None, deny=TERRITORIES).select(
         F.col("stusps").alias("state_usps"), "name", "geometry"
     )
-    costs = cost_comparison(spark, base_dir)
+    costs = costs if costs is not None else cost_comparison(spark, base_dir)
     cheapest = market_ops.cheapest_technology(costs)
     leo = costs.where(F.col("technology_label") == market_ops.LEO).select(
         "state_usps",
         F.col("cost_per_fcc_median_mbps_usd").alias("leo_cost_per_mbps_usd"),
         F.col("locations_served").alias("leo_locations_served"),
     )
-    awards = comparison(spark, base_dir).select(
+    awards = comparison(spark, base_dir, summary).select(
         "state_usps",
         F.col("provisional_award_usd").alias("bead_allocation_usd"),
         F.col("provisional_usd_per_gso_location").alias("bead_usd_per_gso_location"),
@@ -132,9 +139,16 @@ def state_map(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def state_map_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def state_map_job(
+    spark: SparkSession,
+    base_dir: str,
+    out_dir: str | None = None,
+    *,
+    costs: DataFrame | None = None,
+    summary: DataFrame | None = None,
+) -> DataFrame:
     """Publish the state map table and one GeoJSON feature per region, nulls kept."""
     root = output_root(spark, out_dir)
-    published = publish(state_map(spark, base_dir), f"{root}/state_map")
+    published = publish(state_map(spark, base_dir, costs, summary), f"{root}/state_map")
     export_geojson(published, f"{root}/state_map_geojson", MAP_PROPERTIES)
     return published

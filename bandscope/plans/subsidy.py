@@ -48,10 +48,11 @@ def awards(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def comparison(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Award comparison per allocated state."""
+def comparison(spark: SparkSession, base_dir: str, summary: DataFrame | None = None) -> DataFrame:
+    """Award comparison per allocated state (``summary`` reuses a computed availability summary)."""
     figures = read_table(spark, base_dir, "state_figures")
-    gso = availability_summary(spark, base_dir).where(F.col("technology_label") == market_ops.GSO)
+    summary = summary if summary is not None else availability_summary(spark, base_dir)
+    gso = summary.where(F.col("technology_label") == market_ops.GSO)
     bench = market_ops.benchmark_price(read_table(spark, base_dir, "plans"))
     return ops.award_comparison(ops.figure_rows(figures, "original_allocation"), awards(spark, base_dir), gso, bench)
 

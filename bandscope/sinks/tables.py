@@ -67,10 +67,12 @@ def publish(
     """
     columns = df.columns
     out_schema = schema or df.schema
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        # One writer per partition value, so each partition gets one file
+        # rather than one from every task.
+        df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
     spark = df.sparkSession
     return spark.read.schema(out_schema).parquet(path).select(*columns)
 
