@@ -78,9 +78,9 @@ def tiles_quarter_refresh_stream(
 
     Each batch's tiles are landed by (type, year, quarter, batch); every
     touched quarter is recomputed from all its landed tiles and its summary
-    partition replaced.  The trend rows of the touched quarters, and of the
-    quarter that follows each of them, are then rewritten, since their
-    change from the previous quarter may have moved.  Returns the trend table.
+    partition replaced.  The trend rows of the touched quarters, and of every
+    later quarter of the same network type, are then rewritten, since their
+    change from the previous row may have moved.  Returns the trend table.
     """
     root = output_root(spark, out_dir)
     key = stream_key(base_dir, "tiles")
@@ -108,11 +108,12 @@ def tiles_quarter_refresh_stream(
             (r["network_type"], int(r["year"]), int(r["quarter"]))
             for r in summary.select(*qkeys).distinct().collect()
         )
+        # A state's previous row can lie several quarters back (states may
+        # skip quarters), so every later quarter of a touched type may hold
+        # a changed change; those partitions are rewritten too.
         affected = set(touched)
         for t, yr, q in touched:
-            later = [p for p in present if p[0] == t and (p[1], p[2]) > (yr, q)]
-            if later:
-                affected.add(later[0])
+            affected.update(p for p in present if p[0] == t and (p[1], p[2]) > (yr, q))
         trend = speed_ops.period_change(summary)
         changed = trend.where(speed_ops.select_quarters(sorted(affected), type_col="network_type"))
         overwrite_partitions(changed, trend_table, qkeys)
