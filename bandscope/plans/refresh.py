@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from bandscope.operators import market as ops
 from bandscope.sinks.tables import output_root, publish, replace_partitions
 from bandscope.sources.tables import read_table
+from bandscope.sources.csv_files import read_csv_tree
+from bandscope.sources.tables import INPUT_SCHEMAS
 from bandscope.sources.zipped import read_zipped_offers
 
 
@@ -57,3 +59,9 @@ def zipped_offer_ingest(spark: SparkSession, archives_dir: str, out_dir: str | N
     """Land offers delivered as zip archives of CSV files as one table, partitioned by state."""
     offers = read_zipped_offers(spark, archives_dir)
     return publish(ops.resolve_offers(offers), f"{output_root(spark, out_dir)}/offers_from_archives", partition_by=["state_usps"])
+
+
+def csv_offer_ingest(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land offers filed as CSV files under ``csv_dir`` (headers may differ) as one table by state."""
+    offers = read_csv_tree(spark, csv_dir, INPUT_SCHEMAS["offers"])
+    return publish(ops.resolve_offers(offers), f"{output_root(spark, out_dir)}/offers_from_csv", partition_by=["state_usps"])
