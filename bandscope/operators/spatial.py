@@ -104,6 +104,8 @@ def points_in_regions(
     pts = points.withColumn("_px", F.col(x).cast("double")).withColumn("_py", F.col(y).cast("double")).withColumn(
         "_band", F.floor(F.col("_py") / band)
     )
-    cand = pts.join(idx, (pts["_band"] == idx["_band"]) & pts["_px"].between(idx["_xmin"], idx["_xmax"]), "inner")
-    inside = (F.expr(_CROSSINGS) % 2 == 1) & ~F.expr(_ON_EDGE)
+    cand = pts.join(idx, pts["_band"] == idx["_band"], "inner")
+    # The x-extent test comes first so the array work runs only for candidates.
+    in_extent = (F.col("_px") >= F.col("_xmin")) & (F.col("_px") <= F.col("_xmax"))
+    inside = in_extent & (F.expr(_CROSSINGS) % 2 == 1) & ~F.expr(_ON_EDGE)
     return cand.where(inside).select(*[pts[c] for c in cols], F.col("_region").alias(out_col))
