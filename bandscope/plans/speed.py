@@ -11,7 +11,7 @@ from bandscope.operators import speed as ops
 from bandscope.operators.spatial import points_in_regions
 from bandscope.plans.market import availability_summary
 from bandscope.sinks.tables import output_root, publish
-from bandscope.sources.boundaries import allowed_regions, shapes
+from bandscope.sources.boundaries import allowed_regions, read_geojson_regions, shapes
 from bandscope.sources.tables import read_table
 from bandscope.sources.tiles import TILE_COLUMNS, latest_tile_quarters, scan_tiles
 
@@ -96,3 +96,8 @@ def trend_pivot(spark: SparkSession, base_dir: str, periods: Sequence[tuple[int,
 def measured_vs_advertised(spark: SparkSession, base_dir: str) -> DataFrame:
     """Measured fixed median download against each technology's advertised median."""
     return ops.measured_vs_advertised(latest_speed(spark, base_dir), availability_summary(spark, base_dir))
+
+
+def boundary_geojson_scan(spark: SparkSession, geojson_path: str) -> DataFrame:
+    """Shapes of the allowed regions from GeoJSON feature lines, with part and ring counts."""
+    return shapes(allowed_regions(read_geojson_regions(spark, geojson_path)))
