@@ -5,31 +5,36 @@ from __future__ import annotations
 from bandscope.operators.reliability import LOSS_UNIX, LOSS_WINDOWS, METRICS, REPLY_TIME
 from bandscope.plans.sql_parts import rnd
 
+_LATENCY_AVG = f"CASE WHEN n > 0 THEN {rnd('list_avg(times)', 2)} END"
+_JITTER_STD = rnd("list_aggregate(times, 'stddev_samp')", 2)
+_LATENCY_JITTER = f"CASE WHEN n = 1 THEN 0.0 WHEN n > 1 THEN {_JITTER_STD} END"
+_PACKET_LOSS = rnd(
+    f"coalesce(TRY_CAST(nullif(regexp_extract(ping_output, '{LOSS_WINDOWS}', 1), '') AS DOUBLE), "
+    f"TRY_CAST(nullif(regexp_extract(ping_output, '{LOSS_UNIX}', 1), '') AS DOUBLE))",
+    2,
+)
+_DOWNLOAD = f"CASE WHEN down_ok AND down_seconds IS NOT NULL AND down_seconds > 0 THEN {rnd('CAST(down_bytes AS DOUBLE) * 8.0 / down_seconds / 1000000.0', 2)} END"
+_UPLOAD = f"CASE WHEN up_ok AND up_seconds IS NOT NULL AND up_seconds > 0 THEN {rnd('CAST(up_bytes AS DOUBLE) * 8.0 / up_seconds / 1000000.0', 2)} END"
+
+_PARSED = f"""
+SELECT *, coalesce(len(times), 0) AS n FROM (
+  SELECT *, list_transform(regexp_extract_all(ping_output, '{REPLY_TIME}', 1), lambda t: CAST(t AS DOUBLE)) AS times
+  FROM probe_logs)
+"""
+
 PROBE_PARSE_SQL = f"""
-SELECT ts, label,
-       CASE WHEN n > 0 THEN {rnd('list_avg(times)', 2)} END AS latency_avg_ms,
-       CASE WHEN n = 1 THEN 0.0 WHEN n > 1 THEN {rnd("list_aggregate(times, 'stddev_samp')", 2)} END AS latency_jitter_ms,
-       {rnd(f"coalesce(TRY_CAST(nullif(regexp_extract(ping_output, '{LOSS_WINDOWS}', 1), '') AS DOUBLE), "
-            f"TRY_CAST(nullif(regexp_extract(ping_output, '{LOSS_UNIX}', 1), '') AS DOUBLE))", 2)} AS packet_loss_pct
-FROM (SELECT *, coalesce(len(times), 0) AS n FROM (
-  SELECT ts, label, ping_output,
-         list_transform(regexp_extract_all(ping_output, '{REPLY_TIME}', 1), lambda t: CAST(t AS DOUBLE)) AS times
-  FROM probe_logs))
+SELECT ts, label, {_LATENCY_AVG} AS latency_avg_ms, {_LATENCY_JITTER} AS latency_jitter_ms, {_PACKET_LOSS} AS packet_loss_pct
+FROM ({_PARSED})
 """
 
 TRANSFER_THROUGHPUT_SQL = f"""
-SELECT ts, label,
-       CASE WHEN down_ok AND down_seconds IS NOT NULL AND down_seconds > 0
-            THEN {rnd('CAST(down_bytes AS DOUBLE) * 8.0 / down_seconds / 1000000.0', 2)} END AS download_mbps,
-       CASE WHEN up_ok AND up_seconds IS NOT NULL AND up_seconds > 0
-            THEN {rnd('CAST(up_bytes AS DOUBLE) * 8.0 / up_seconds / 1000000.0', 2)} END AS upload_mbps
-FROM probe_logs
+SELECT ts, label, {_DOWNLOAD} AS download_mbps, {_UPLOAD} AS upload_mbps FROM probe_logs
 """
 
 SAMPLES_SQL = f"""
-SELECT t.ts, t.label, t.download_mbps, t.upload_mbps, p.latency_avg_ms, p.latency_jitter_ms, p.packet_loss_pct
-FROM (SELECT *, row_number() OVER () AS k FROM ({TRANSFER_THROUGHPUT_SQL})) t
-JOIN (SELECT *, row_number() OVER () AS k FROM ({PROBE_PARSE_SQL})) p ON t.k = p.k
+SELECT ts, label, {_DOWNLOAD} AS download_mbps, {_UPLOAD} AS upload_mbps,
+       {_LATENCY_AVG} AS latency_avg_ms, {_LATENCY_JITTER} AS latency_jitter_ms, {_PACKET_LOSS} AS packet_loss_pct
+FROM ({_PARSED})
 """
 
 _STATS = ", ".join(
