@@ -12,7 +12,7 @@ from bandscope.plans.income import income
 from bandscope.plans.market import cost_comparison
 from bandscope.plans.speed import latest_speed, trend_pivot
 from bandscope.plans.subsidy import comparison
-from bandscope.sinks.exports import export_geojson
+from bandscope.sinks.exports import export_geojson, export_report_rows
 from bandscope.sinks.tables import output_root, publish
 from bandscope.sources.boundaries import allowed_regions
 from bandscope.sources.tables import read_table
@@ -152,3 +152,22 @@ def state_map_job(
     published = publish(state_map(spark, base_dir, costs, summary), f"{root}/state_map")
     export_geojson(published, f"{root}/state_map_geojson", MAP_PROPERTIES)
     return published
+
+
+def site_report_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> dict[str, str]:
+    """Write the cost, speed, trend and income report rows as JSON lines, one folder each.
+
+    Returns the folder of each row kind.
+    """
+    root = output_root(spark, out_dir)
+    kinds = {
+        "cost": site_cost_rows,
+        "speed": site_speed_rows,
+        "trend": site_trend_rows,
+        "income": site_income_rows,
+    }
+    folders = {}
+    for kind, rows in kinds.items():
+        folders[kind] = f"{root}/site_rows/{kind}"
+        export_report_rows(rows(spark, base_dir), folders[kind])
+    return folders

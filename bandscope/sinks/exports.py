@@ -36,3 +36,8 @@ def export_report_rows(df: DataFrame, path: str) -> None:
     df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("value")).write.mode(
         "overwrite"
     ).text(path)
+
+
+def export_csv(df: DataFrame, path: str) -> None:
+    """Overwrite ``path`` with the table as CSV files with a header (flat columns only)."""
+    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)

@@ -95,3 +95,20 @@ def test_geojson_export_keeps_nulls(spark, tmp_path):
     assert feature["type"] == "Feature" and feature["geometry"]["type"] == "MultiPolygon"
     assert feature["geometry"]["coordinates"][0][0][1] == [1.0, 0.0]
     assert feature["properties"] == {"state_usps": "AA", "cheapest": None, "cost": 1.5}
+
+
+def test_site_report_export_and_csv(spark, tmp_path):
+    from bandscope.plans import site
+    from bandscope.sinks.exports import export_csv
+
+    base = data_dir("sf0.001")
+    folders = site.site_report_export(spark, base, str(tmp_path / "site"))
+    assert set(folders) == {"cost", "speed", "trend", "income"}
+    cost_lines = [json.loads(r[0]) for r in spark.read.text(folders["cost"]).collect()]
+    assert len(cost_lines) == site.site_cost_rows(spark, base).count()
+    assert set(cost_lines[0]) == {"state", "tech", "provider", "price", "mbps", "up", "cpm", "providers", "locations", "basis"}
+    csv_path = str(tmp_path / "csv")
+    income = site.site_income_rows(spark, base)
+    export_csv(income, csv_path)
+    back = spark.read.option("header", True).schema(income.schema).csv(csv_path)
+    assert_same_rows(back, income)
