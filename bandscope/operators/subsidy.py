@@ -236,8 +236,9 @@ def award_comparison(
     ``allocations`` has one row per allocation figure (state_usps, value);
     a row without a state cannot be matched to an award and is left out;
     ``gso_locations`` one row per state (state_usps, locations_served);
-    ``benchmark`` one row (benchmark_monthly_usd), joined as a one-row
-    broadcast.  A state without an award fails the job.
+    ``benchmark`` is a global aggregate with exactly one row
+    (benchmark_monthly_usd), so its value is read once and used as a
+    literal.  A state without an award fails the job.
     """
     alloc = allocations.where(F.col("state_usps").isNotNull()).select(
         "state_usps", F.col("value").try_cast("double").alias("original_allocation_usd")
@@ -249,13 +250,13 @@ def award_comparison(
         F.lit(True).alias("_has_award"),
     )
     gso = gso_locations.select("state_usps", F.col("locations_served").alias("gso_satellite_locations"))
-    bench = benchmark.select(F.lit(1).alias("_one"), "benchmark_monthly_usd")
+    bench_row = benchmark.select("benchmark_monthly_usd").first()
+    bench_value = F.lit(bench_row[0] if bench_row else None).cast("double")
     joined = (
         alloc.join(aw, ["state_usps"], "left")
         .where(fail_when(F.col("_has_award").isNull(), F.concat(F.lit("no provisional award for state "), F.coalesce(F.col("state_usps"), F.lit("null")))))
         .join(F.broadcast(gso), ["state_usps"], "left")
-        .withColumn("_one", F.lit(1))
-        .join(F.broadcast(bench), ["_one"], "left")
+        .withColumn("benchmark_monthly_usd", bench_value)
     )
     per_location = round_half_even(safe_ratio("provisional_award_usd", "gso_satellite_locations"), 2)
     return joined.select(
