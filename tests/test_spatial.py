@@ -107,3 +107,52 @@ def test_matches_exact_brute_force_on_sf001_tiles(spark):
             if x0 <= px <= x1 and y0 <= py <= y1 and _winding_inside(px, py, rings):
                 expected.append((*tuple(t), state))
     assert got == sorted(expected)
+
+
+def _star(cx, cy, radii):
+    """A star-shaped ring around (cx, cy) with dyadic vertices, closed."""
+    import math
+
+    n = len(radii)
+    pts = []
+    for i, r in enumerate(radii):
+        a = 2 * math.pi * i / n
+        pts.append((round((cx + r * math.cos(a)) * 64) / 64, round((cy + r * math.sin(a)) * 64) / 64))
+    return pts + [pts[0]]
+
+
+def _exact(points):
+    return [(Fraction(x), Fraction(y)) for x, y in points]
+
+
+def test_random_shapes_match_exact_brute_force(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=6, deadline=None)
+    @given(
+        st.lists(st.floats(2.0, 6.0), min_size=3, max_size=9),
+        st.lists(st.tuples(st.integers(-40, 40), st.integers(-40, 40)), min_size=5, max_size=40),
+        st.sampled_from([0.125, 0.5, 3.0]),
+    )
+    def check(radii, grid_points, band):
+        outer = _star(0.0, 0.0, radii)
+        hole = _star(0.25, 0.0, [1.0, 0.75, 1.0, 0.5])
+        second = _star(20.0, 5.0, radii[::-1])
+        geometry = [[ring(*outer), ring(*hole)], [ring(*second)]]
+        shapes = spark.createDataFrame([("RR", geometry)], REGIONS)
+        # Grid points plus every vertex and every edge midpoint of the shapes.
+        pts = [(x / 8.0, y / 8.0) for x, y in grid_points]
+        for r in (outer, hole, second):
+            pts += r[:-1]
+            pts += [((a[0] + b[0]) / 2, (a[1] + b[1]) / 2) for a, b in zip(r, r[1:])]
+        rows = [(i, float(x), float(y)) for i, (x, y) in enumerate(pts)]
+        df = spark.createDataFrame(rows, "id long, tile_x double, tile_y double")
+        got = sorted(r["id"] for r in points_in_regions(df, shapes, band=band).collect())
+        parts = [[_exact(outer), _exact(hole)], [_exact(second)]]
+        expected = sorted(
+            i for i, x, y in rows if any(_winding_inside(Fraction(x), Fraction(y), part) for part in parts)
+        )
+        assert got == expected
+
+    check()
