@@ -68,9 +68,11 @@ def publish(
     columns = df.columns
     out_schema = schema or df.schema
     if partition_by:
-        # One writer per partition value, so each partition gets one file
-        # rather than one from every task.
-        df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        # Rebalance on the partition columns: adaptive execution groups each
+        # partition value's rows into few tasks (few files per partition) and
+        # splits a value that holds a large share of the rows across several
+        # tasks, so a hot state never lands on a single writer.
+        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     else:
         df.write.mode("overwrite").parquet(path)
     spark = df.sparkSession
