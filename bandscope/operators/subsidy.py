@@ -23,7 +23,7 @@ from bandscope.functions.exprs import (
     to_micros,
 )
 from bandscope.operators.market import technology_label
-from bandscope.operators.topn import first_per_group
+from bandscope.operators.topn import first_per_group, result_profile
 
 ENTRY_COLUMNS = [
     "project_id",
@@ -332,17 +332,10 @@ def funding_by_technology(funding: DataFrame, reference_label: str = "LEO Satell
 
 def award_source_profile(comparison: DataFrame) -> DataFrame:
     """States and median % change per award source, plus a grand total row."""
-    return (
-        comparison.rollup("provisional_award_source")
-        .agg(
-            F.count(F.lit(1)).alias("states"),
-            F.median("pct_change_vs_original").alias("median_pct_change"),
-            F.grouping("provisional_award_source").alias("_g"),
-        )
-        .select(
-            F.col("provisional_award_source").alias("source"),
-            (F.col("_g") == 1).alias("is_total"),
-            "states",
-            "median_pct_change",
-        )
+    profile = result_profile(comparison, "provisional_award_source", value="pct_change_vs_original")
+    return profile.select(
+        F.col("provisional_award_source").alias("source"),
+        "is_total",
+        F.col("rows").alias("states"),
+        F.col("median_value").alias("median_pct_change"),
     )

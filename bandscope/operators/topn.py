@@ -53,3 +53,34 @@ def spread_summary(
         F.col("_hi.k").alias(names[4]),
         F.try_divide(-F.col("_hi.v"), F.col("_lo.v")).alias(names[5]),
     )
+
+
+def result_profile(
+    df: DataFrame,
+    category: str,
+    *,
+    state: str = "state_usps",
+    value: str | None = None,
+    flag: str | None = None,
+    names: dict[str, str] | None = None,
+) -> DataFrame:
+    """Rows per ``category`` value plus one grand-total row, from one rollup pass.
+
+    Columns: the category (null on the total row), ``is_total``, ``rows``,
+    distinct non-null ``state`` values, and optionally the count of rows where
+    ``flag`` is true and the exact median of ``value`` (nulls ignored).
+    ``names`` renames the output columns.
+    """
+    aggs = [
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(state).alias("states"),
+    ]
+    if flag is not None:
+        aggs.append(F.count_if(F.col(flag)).alias("flagged"))
+    if value is not None:
+        aggs.append(F.median(value).alias("median_value"))
+    out = df.rollup(category).agg(*aggs, F.grouping(category).alias("_g"))
+    out = out.select(F.col(category), (F.col("_g") == 1).alias("is_total"), *[a for a in out.columns if a not in (category, "_g")])
+    for old, new in (names or {}).items():
+        out = out.withColumnRenamed(old, new)
+    return out

@@ -25,3 +25,12 @@ WHERE c.monthly_price_usd IS NOT NULL
 SITE_INCOME_ROWS_SQL = f"""
 SELECT state_usps AS state, median_household_income_usd AS income, year FROM ({STATE_INCOME_SQL}) i
 """
+
+INCOME_YEAR_PROFILE_SQL = f"""
+WITH i AS ({STATE_INCOME_SQL})
+SELECT year, false AS is_total, CAST(count(DISTINCT state_usps) AS BIGINT) AS states,
+       median(median_household_income_usd) AS median_income_usd
+FROM i GROUP BY year
+UNION ALL
+SELECT NULL, true, CAST(count(DISTINCT state_usps) AS BIGINT), median(median_household_income_usd) FROM i
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bandscope.operators import market as market_ops
 from bandscope.operators import subsidy as ops
-from bandscope.operators.topn import spread_summary
+from bandscope.operators.topn import result_profile, spread_summary
 from bandscope.plans.market import availability_summary
 from bandscope.sinks.tables import output_root, publish
 from bandscope.sources.tables import read_table
@@ -125,3 +125,10 @@ def award_per_location_spread(spark: SparkSession, base_dir: str) -> DataFrame:
 def award_source_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """States and median change per award source, plus a total."""
     return ops.award_source_profile(comparison(spark, base_dir))
+
+
+def reconciliation_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reconciled states by flag, plus a total, with the median % gap of each group."""
+    rec = ops.reconcile(totals(spark, base_dir), comparison(spark, base_dir))
+    profile = result_profile(rec, "flagged", value="pct_diff")
+    return profile.select("flagged", "is_total", "states", F.col("median_value").alias("median_pct_diff"))

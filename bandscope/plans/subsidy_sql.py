@@ -149,3 +149,11 @@ FROM c GROUP BY provisional_award_source
 UNION ALL
 SELECT NULL, true, CAST(count(*) AS BIGINT), median(pct_change_vs_original) FROM c
 """
+
+RECONCILIATION_PROFILE_SQL = f"""
+WITH r AS ({FUNDING_RECONCILIATION_SQL})
+SELECT flagged, false AS is_total, CAST(count(DISTINCT state_usps) AS BIGINT) AS states, median(pct_diff) AS median_pct_diff
+FROM r GROUP BY flagged
+UNION ALL
+SELECT NULL, true, CAST(count(DISTINCT state_usps) AS BIGINT), median(pct_diff) FROM r
+"""

@@ -59,6 +59,8 @@ CASES = {
     "funding_by_technology": (subsidy.funding_by_technology, subsidy_sql.FUNDING_BY_TECHNOLOGY_SQL),
     "award_per_location_spread": (subsidy.award_per_location_spread, subsidy_sql.AWARD_PER_LOCATION_SPREAD_SQL),
     "award_source_profile": (subsidy.award_source_profile, subsidy_sql.AWARD_SOURCE_PROFILE_SQL),
+    "reconciliation_profile": (subsidy.reconciliation_profile, subsidy_sql.RECONCILIATION_PROFILE_SQL),
+    "income_year_profile": (income.income_year_profile, income_sql.INCOME_YEAR_PROFILE_SQL),
     "exclusion_summary_job": (exclusions.exclusion_summary_job, exclusions_sql.EXCLUSIONS_BY_STATE_SQL),
     "exclusions_overall": (exclusions.exclusions_overall, exclusions_sql.EXCLUSIONS_OVERALL_SQL),
     "reason_groups": (exclusions.reason_groups, exclusions_sql.REASON_GROUPS_SQL),
