@@ -27,7 +27,8 @@ def state_regions(spark: SparkSession, base_dir: str) -> DataFrame:
 def latest_speed(spark: SparkSession, base_dir: str, as_of: tuple[int, int] = AS_OF, lookback: int = LOOKBACK) -> DataFrame:
     """Per-state speed medians for each network type's latest quarter."""
     wanted = latest_tile_quarters(spark, base_dir, as_of, lookback)
-    tiles = scan_tiles(spark, base_dir, wanted)
+    # The quarters were just found in the data, so they need no presence check.
+    tiles = scan_tiles(spark, base_dir, wanted, check=False)
     matched = points_in_regions(tiles, state_regions(spark, base_dir))
     return ops.speed_summary(matched)
 

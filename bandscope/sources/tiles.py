@@ -17,15 +17,19 @@ def scan_tiles(
     base_dir: str,
     wanted: Sequence[tuple[str, int, int]],
     columns: Sequence[str] = TILE_COLUMNS,
+    *,
+    check: bool = True,
 ) -> DataFrame:
     """Tile rows of the wanted (type, year, quarter) combinations, only ``columns``.
 
     The combinations become a literal predicate, so the scan reads only the
     needed columns and skips row groups (or partitions) of other quarters.
-    A wanted combination without rows fails, naming it; finding that out
-    reads only the type, year and quarter columns.
+    With ``check``, a wanted combination without rows fails, naming it;
+    finding that out reads only the type, year and quarter columns.
     """
     tiles = read_table(spark, base_dir, "tiles").where(select_quarters(wanted))
+    if not check:
+        return tiles.select(*columns)
     present = {
         (r["type"], r["year"], r["quarter"])
         for r in tiles.select("type", "year", "quarter").distinct().collect()

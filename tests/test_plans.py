@@ -74,3 +74,17 @@ def test_allocation_aggregates_before_the_join(spark):
     join_at = text.find("Join")
     partial_at = text.find("partial_count(1)")
     assert partial_at > join_at >= 0
+
+
+def test_partitioned_tiles_are_pruned_by_quarter(spark, tmp_path):
+    from bandscope.sources.tables import read_table
+
+    base = tmp_path / "layout"
+    tiles = read_table(spark, data_dir("sf0.01"), "tiles")
+    tiles.write.partitionBy("type", "year", "quarter").parquet(str(base / "tiles.parquet"))
+    scan = speed.tile_scan(spark, str(base))
+    text = plan_text(scan)
+    partition_filters = text.split("PartitionFilters: ", 1)[1].split("]", 1)[0]
+    assert "year" in partition_filters and "quarter" in partition_filters
+    expected = speed.tile_scan(spark, data_dir("sf0.01"))
+    assert sorted(map(tuple, scan.collect())) == sorted(map(tuple, expected.collect()))
