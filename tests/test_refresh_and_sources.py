@@ -112,3 +112,45 @@ def test_site_report_export_and_csv(spark, tmp_path):
     export_csv(income, csv_path)
     back = spark.read.option("header", True).schema(income.schema).csv(csv_path)
     assert_same_rows(back, income)
+
+
+def test_latest_income_skips_missing_years(spark):
+    from bandscope.operators.income import latest_income
+
+    schema = "source_file string, line int, figure string, state string, state_usps string, series_id string, date string, value string"
+    rows = [
+        ("i/A.csv", 1, "median_household_income", None, "AA", "SA", "2023-01-01", "50000"),
+        ("i/A.csv", 2, "median_household_income", None, "AA", "SA", "2024-01-01", "52000"),
+        ("i/A.csv", 3, "median_household_income", None, "AA", "SA", "2025-01-01", "."),
+        ("i/B.csv", 1, "median_household_income", "BB", None, "SB", "2025-01-01", "NaN"),
+        ("i/B.csv", 2, "median_household_income", "BB", None, "SB", "2022-01-01", "40000.5"),
+        ("i/C.csv", 1, "median_household_income", None, "CC", "SC", "2025-01-01", "."),
+        ("v/x.csv", 1, "legacy_award", None, "AA", None, None, "1"),
+    ]
+    got = sorted(tuple(r) for r in latest_income(spark.createDataFrame(rows, schema)).collect())
+    assert got == [("AA", 2024, 52000.0, "SA"), ("BB", 2022, 40000.5, "SB")]
+
+
+def test_csv_tree_binds_columns_by_name(spark, tmp_path):
+    from bandscope.sources.csv_files import read_csv_tree
+
+    schema = "state_usps string, ntia_total_deployment_cost string, ntia_updated_date string, source_file string"
+    # Verification files made up for the test: two header orders, an aliased date header, no state column.
+    files = {
+        "tx_verified/a.csv": "state_usps,ntia_total_deployment_cost,ntia_updated_date\nTX,100,01/02/2026\n",
+        "tx_verified/b.csv": "ntia_updated_date,ntia_total_deployment_cost,state_usps\n03/04/2026,\"1,5\",OK\n",
+        "vt_verified/c.csv": "as_of_date,ntia_total_deployment_cost\n05/06/2026,?\n",
+    }
+    for name, text in files.items():
+        path = tmp_path / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text)
+    df = read_csv_tree(spark, str(tmp_path), spark.createDataFrame([], schema).schema, aliases={"as_of_date": "ntia_updated_date"})
+    got = sorted(tuple(r) for r in df.collect())
+    assert got == [
+        ("OK", "1,5", "03/04/2026", "tx_verified/b.csv"),
+        ("TX", "100", "01/02/2026", "tx_verified/a.csv"),
+        ("VT", "?", "05/06/2026", "vt_verified/c.csv"),
+    ]
+    with pytest.raises(FileNotFoundError):
+        read_csv_tree(spark, str(tmp_path / "nothing"), df.schema)
