@@ -13,6 +13,7 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +23,23 @@ OUTPUT_DIR_CONF = "spark.bandscope.output.dir"
 
 
 def _checkpoint_dir(spark: SparkSession) -> str | None:
-    ck = spark.sparkContext.getCheckpointDir()
+    """The session's checkpoint folder.
+
+    When none is configured and Spark runs in local mode (one machine, so a
+    local folder is shared by every task), a fresh temporary folder is set as
+    the checkpoint folder.  On a cluster the setting must name a shared folder.
+    """
+    sc = spark.sparkContext
+    ck = sc.getCheckpointDir()
     if ck:
         return ck
     conf = spark.conf.get("spark.checkpoint.dir", None)
-    return conf or None
+    if conf:
+        return conf
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="bandscope-"))
+        return sc.getCheckpointDir()
+    return None
 
 
 def output_root(spark: SparkSession, out_dir: str | None = None) -> str:
