@@ -56,33 +56,35 @@ def allocate(projects: DataFrame, counts: DataFrame) -> DataFrame:
     no location rows gets one entry with a null technology, the Unknown
     label, 0 locations, share 1 and its whole amount.  A null amount counts
     as 0 dollars.
+
+    Each project's (technology, count) pairs are gathered into one small
+    array (bounded by the technology codes), joined to the project once and
+    exploded; a project without pairs explodes to its Unknown entry.  The
+    counts are therefore read once, with no separate anti-join.
     """
     proj = projects.select(
         "project_id",
         F.col("state").alias("state_usps"),
         F.coalesce(F.col("bead_support"), F.lit(0.0)).alias("_usd"),
     )
-    total = F.sum("locations").over(Window.partitionBy("project_id"))
-    shares = counts.select("project_id", "technology", "locations", (F.col("locations") / total).alias("location_share"))
-    known = shares.join(proj, ["project_id"], "inner").select(
-        "project_id",
-        "state_usps",
-        "technology",
-        technology_label("technology").alias("technology_label"),
-        "locations",
-        "location_share",
-        (F.col("_usd") * F.col("location_share")).alias("bead_support_share_usd"),
+    per_project = counts.groupBy("project_id").agg(
+        F.collect_list(F.struct("technology", "locations")).alias("_techs")
+    )
+    total = F.aggregate("_techs", F.lit(0).cast("long"), lambda acc, t: acc + t["locations"])
+    rows = proj.join(per_project, ["project_id"], "left").select(
+        "project_id", "state_usps", "_usd", total.alias("_total"), F.explode_outer("_techs").alias("_t")
     )
-    unknown = proj.join(counts.select("project_id"), ["project_id"], "left_anti").select(
+    unknown = F.col("_t").isNull()
+    share = F.when(unknown, F.lit(1.0)).otherwise(F.col("_t.locations") / F.col("_total"))
+    return rows.select(
         "project_id",
         "state_usps",
-        F.lit(None).cast("int").alias("technology"),
-        F.lit(UNKNOWN_PROJECT_LABEL).alias("technology_label"),
-        F.lit(0).cast("long").alias("locations"),
-        F.lit(1.0).alias("location_share"),
-        F.col("_usd").alias("bead_support_share_usd"),
+        F.col("_t.technology").alias("technology"),
+        F.when(unknown, F.lit(UNKNOWN_PROJECT_LABEL)).otherwise(technology_label("_t.technology")).alias("technology_label"),
+        F.coalesce(F.col("_t.locations"), F.lit(0).cast("long")).alias("locations"),
+        share.alias("location_share"),
+        (F.col("_usd") * share).alias("bead_support_share_usd"),
     )
-    return known.unionByName(unknown).select(*ENTRY_COLUMNS)
 
 
 def funding_summary(entries: DataFrame) -> DataFrame:

@@ -36,25 +36,35 @@ def verified(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.verified_costs(read_table(spark, base_dir, "state_figures"))
 
 
-def awards(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Provisional award per allocated state, with the tier that decided it."""
+def awards(spark: SparkSession, base_dir: str, region_totals: DataFrame | None = None) -> DataFrame:
+    """Provisional award per allocated state, with the tier that decided it.
+
+    ``region_totals`` reuses already computed funding totals.
+    """
     figures = read_table(spark, base_dir, "state_figures")
     required = ops.figure_rows(figures, "original_allocation")
     return ops.resolve_awards(
         required,
         ops.verified_costs(figures),
-        totals(spark, base_dir),
+        region_totals if region_totals is not None else totals(spark, base_dir),
         ops.first_figure_value(figures, "legacy_award"),
     )
 
 
-def comparison(spark: SparkSession, base_dir: str, summary: DataFrame | None = None) -> DataFrame:
-    """Award comparison per allocated state (``summary`` reuses a computed availability summary)."""
+def comparison(
+    spark: SparkSession,
+    base_dir: str,
+    summary: DataFrame | None = None,
+    region_totals: DataFrame | None = None,
+) -> DataFrame:
+    """Award comparison per allocated state (``summary`` and ``region_totals`` reuse computed tables)."""
     figures = read_table(spark, base_dir, "state_figures")
     summary = summary if summary is not None else availability_summary(spark, base_dir)
     gso = summary.where(F.col("technology_label") == market_ops.GSO)
     bench = market_ops.benchmark_price(read_table(spark, base_dir, "plans"))
-    return ops.award_comparison(ops.figure_rows(figures, "original_allocation"), awards(spark, base_dir), gso, bench)
+    return ops.award_comparison(
+        ops.figure_rows(figures, "original_allocation"), awards(spark, base_dir, region_totals), gso, bench
+    )
 
 
 # ---------------------------------------------------------------- published jobs
@@ -80,7 +90,10 @@ def award_comparison_job(spark: SparkSession, base_dir: str, out_dir: str | None
 
 def funding_reconciliation_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish project-built totals against published awards, with large gaps flagged."""
-    rec = ops.reconcile(totals(spark, base_dir), comparison(spark, base_dir))
+    # The totals feed both sides; they are one row per state, checkpointed
+    # so the locations are scanned once.
+    detail = totals(spark, base_dir).checkpoint(eager=True)
+    rec = ops.reconcile(detail, comparison(spark, base_dir, region_totals=detail))
     return publish(rec, f"{output_root(spark, out_dir)}/funding_reconciliation")
 
 
@@ -129,6 +142,7 @@ def award_source_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def reconciliation_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reconciled states by flag, plus a total, with the median % gap of each group."""
-    rec = ops.reconcile(totals(spark, base_dir), comparison(spark, base_dir))
+    detail = totals(spark, base_dir).checkpoint(eager=True)
+    rec = ops.reconcile(detail, comparison(spark, base_dir, region_totals=detail))
     profile = result_profile(rec, "flagged", value="pct_diff")
     return profile.select("flagged", "is_total", "states", F.col("median_value").alias("median_pct_diff"))
