@@ -26,13 +26,14 @@ from bandscope.sources.tables import INPUT_SCHEMAS, read_table, table_path
 class CheckInputs:
     """Published tables the checks read, each computed at most once.
 
-    With ``materialize`` each table is checkpointed (written to the
-    session's checkpoint folder) when first used, so a report running many
-    checks scans the raw inputs once per table and later checks read the
-    small checkpointed result.
+    With ``materialize`` (the default) each table is checkpointed (written
+    to the session's checkpoint folder) when first used.  The tables are
+    small, but checks read them several times with different filters, which
+    Catalyst pushes below their aggregations; materializing keeps the raw
+    inputs to one scan per table.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str, out_dir: str | None = None, materialize: bool = False):
+    def __init__(self, spark: SparkSession, base_dir: str, out_dir: str | None = None, materialize: bool = True):
         self.spark = spark
         self.base_dir = base_dir
         self.out_dir = out_dir

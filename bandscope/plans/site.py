@@ -9,7 +9,7 @@ from bandscope.functions.codes import TERRITORIES
 from bandscope.functions.exprs import finite_or_null, round_half_even
 from bandscope.operators import market as market_ops
 from bandscope.plans.income import income
-from bandscope.plans.market import cost_comparison
+from bandscope.plans.market import availability_summary, cost_comparison
 from bandscope.plans.speed import latest_speed, trend_pivot
 from bandscope.plans.subsidy import comparison
 from bandscope.sinks.exports import export_geojson, export_report_rows
@@ -106,7 +106,12 @@ def state_map(
     regions = allowed_regions(read_table(spark, base_dir, "boundaries"), allow=None, deny=TERRITORIES).select(
         F.col("stusps").alias("state_usps"), "name", "geometry"
     )
-    costs = costs if costs is not None else cost_comparison(spark, base_dir)
+    if summary is None:
+        # Used by several branches with different filters (which Catalyst
+        # pushes below the aggregation, defeating exchange reuse), so the
+        # small summary is materialized once and the offers scanned once.
+        summary = availability_summary(spark, base_dir).checkpoint(eager=True)
+    costs = costs if costs is not None else cost_comparison(spark, base_dir, summary)
     cheapest = market_ops.cheapest_technology(costs)
     leo = costs.where(F.col("technology_label") == market_ops.LEO).select(
         "state_usps",
