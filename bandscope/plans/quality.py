@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,19 +60,32 @@ class CheckInputs:
     def speed(self) -> DataFrame:
         return self._get("speed", lambda: latest_speed(self.spark, self.base_dir))
 
+    def prefetch(self) -> None:
+        """Materialize every table, running the independent ones as concurrent Spark jobs."""
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            list(pool.map(lambda build: build(), [self.summary, self.income, self.speed]))
+        self.costs()
+
 
 def check_required_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per required (table, column): whether the stored table has that column.
 
     Only file footers are read; a missing table reports every column absent.
     """
-    rows = []
-    for table, schema in INPUT_SCHEMAS.items():
+    def stored_columns(table: str) -> set[str]:
         try:
-            present = set(spark.read.parquet(table_path(base_dir, table)).columns)
+            return set(spark.read.parquet(table_path(base_dir, table)).columns)
         except AnalysisException:
-            present = set()
-        rows += [(table, field.name, field.name in present) for field in schema.fields]
+            return set()
+
+    # Footer reads of different tables are independent; run them concurrently.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        present = dict(zip(INPUT_SCHEMAS, pool.map(stored_columns, INPUT_SCHEMAS)))
+    rows = [
+        (table, field.name, field.name in present[table])
+        for table, schema in INPUT_SCHEMAS.items()
+        for field in schema.fields
+    ]
     return spark.createDataFrame(rows, "table_name string, column_name string, present boolean")
 
 
@@ -204,15 +219,23 @@ def data_quality_report(spark: SparkSession, base_dir: str, out_dir: str | None
     checkpointed; the counts themselves run as one Spark job.
     """
     inputs = CheckInputs(spark, base_dir, out_dir, materialize=True)
+    inputs.prefetch()
+    # Two checks run Spark jobs while being built (footer reads, publishing
+    # the map); they are independent, so they are built concurrently.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        required = pool.submit(check_required_columns, spark, base_dir)
+        map_rows = pool.submit(check_map_consistency, spark, base_dir, out_dir, inputs)
+        required_missing = required.result().where(~F.col("present"))
+        map_mismatches = map_rows.result()
     violations = {
-        "check_required_columns": check_required_columns(spark, base_dir).where(~F.col("present")),
+        "check_required_columns": required_missing,
         "check_domain_values": check_domain_values(spark, base_dir),
         "check_state_coverage": check_state_coverage(spark, base_dir, inputs),
         "check_unique_keys": check_unique_keys(spark, base_dir),
         "check_satellite_rows": check_satellite_rows(spark, base_dir, inputs),
         "check_value_ranges": check_value_ranges(spark, base_dir, inputs),
         "check_price_references": check_price_references(spark, base_dir),
-        "check_map_consistency": check_map_consistency(spark, base_dir, out_dir, inputs),
+        "check_map_consistency": map_mismatches,
         "check_constant_benchmark": check_constant_benchmark(spark, base_dir, inputs).where(~F.col("passed")),
     }
     parts = [
