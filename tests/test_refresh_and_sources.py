@@ -154,3 +154,20 @@ def test_csv_tree_binds_columns_by_name(spark, tmp_path):
     ]
     with pytest.raises(FileNotFoundError):
         read_csv_tree(spark, str(tmp_path / "nothing"), df.schema)
+
+
+def test_institution_payload(spark, tmp_path):
+    from bandscope.plans import institutions
+
+    base = data_dir("sf0.001")
+    out = str(tmp_path / "out")
+    points = institutions.institution_points_job(spark, base, out)
+    payload = f"{out}/institution_payload"
+    arrays = [json.loads(r[0]) for r in spark.read.text(f"{payload}/points").collect()]
+    assert len(arrays) == points.count()
+    expected = sorted((p["latitude"], p["longitude"], p["type"], p["state"]) for p in points.collect())
+    assert sorted(tuple(a) for a in arrays) == expected
+    labels = {r["code"]: r["label"] for r in spark.read.json(f"{payload}/labels").collect()}
+    assert labels["S"] == "School" and len(labels) == 7
+    summary = spark.read.json(f"{payload}/summary")
+    assert {r["metric"] for r in summary.collect()} >= {"total_usable", "mapped", "rejected", "type_count", "state_covered"}
