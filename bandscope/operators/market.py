@@ -88,14 +88,30 @@ def technology_summary(resolved: DataFrame) -> DataFrame:
     technology are few), which keeps stage two to one shuffle instead of the
     two that a distinct-count rewrite adds.
     """
-    keys = ["state_usps", "technology_label"]
-    down, up = "max_advertised_download_speed", "max_advertised_upload_speed"
-    weighted = resolved.groupBy(*keys, "brand_name", down, up).agg(F.count(F.lit(1)).alias("_n"))
-    return weighted.groupBy(*keys).agg(
+    return summary_from_weighted(weighted_offers(resolved))
+
+
+_DOWN, _UP = "max_advertised_download_speed", "max_advertised_upload_speed"
+
+
+def weighted_offers(resolved: DataFrame) -> DataFrame:
+    """Identical (state, label, brand, down, up) rows counted into ``_n``.
+
+    Weighted rows of different row sets can be concatenated and summarised
+    together, which is how the streaming refresh keeps its landed state small.
+    """
+    return resolved.groupBy("state_usps", "technology_label", "brand_name", _DOWN, _UP).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+
+
+def summary_from_weighted(weighted: DataFrame) -> DataFrame:
+    """The availability summary from weighted rows (see :func:`weighted_offers`)."""
+    return weighted.groupBy("state_usps", "technology_label").agg(
         F.sum("_n").alias("locations_served"),
         F.size(F.collect_set("brand_name")).cast("long").alias("unique_providers"),
-        F.percentile(down, F.lit(0.5), F.col("_n")).alias("median_max_down_mbps"),
-        F.percentile(up, F.lit(0.5), F.col("_n")).alias("median_max_up_mbps"),
+        F.percentile(_DOWN, F.lit(0.5), F.col("_n")).alias("median_max_down_mbps"),
+        F.percentile(_UP, F.lit(0.5), F.col("_n")).alias("median_max_up_mbps"),
     ).select(*SUMMARY_COLUMNS)
 
 

@@ -36,8 +36,11 @@ def offers_state_refresh_stream(
 ) -> DataFrame:
     """Keep the availability summary current as offer files arrive.
 
-    Each batch's rows are landed by (state, batch); every touched state is
-    recomputed from all its landed rows and its summary partition replaced.
+    Each batch is landed as weighted rows (identical state, label, brand and
+    speeds counted together; see :func:`market_ops.weighted_offers`) by
+    (state, batch); every touched state is recomputed from all of its landed
+    weighted rows, which hold everything the exact summary needs in far fewer
+    rows than the filings, and its summary partition is replaced.
     Returns the summary table.
     """
     root = output_root(spark, out_dir)
@@ -47,13 +50,17 @@ def offers_state_refresh_stream(
     checkpoint = f"{root}/_checkpoints/offers_state_refresh/{key}"
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        rows = market_ops.resolve_offers(batch).withColumn("batch_id", F.lit(batch_id))
+        rows = market_ops.weighted_offers(market_ops.resolve_offers(batch)).withColumn("batch_id", F.lit(batch_id))
         overwrite_partitions(rows, landed, ["state_usps", "batch_id"])
-        touched = [r["state_usps"] for r in rows.select("state_usps").distinct().collect()]
+        landed_rows = spark.read.schema(rows.schema).parquet(landed)
+        touched = [
+            r["state_usps"]
+            for r in landed_rows.where(F.col("batch_id") == batch_id).select("state_usps").distinct().collect()
+        ]
         if not touched:
             return
-        all_rows = spark.read.parquet(landed).where(F.col("state_usps").isin(touched))
-        fresh = market_ops.technology_summary(all_rows)
+        all_rows = landed_rows.where(F.col("state_usps").isin(touched))
+        fresh = market_ops.summary_from_weighted(all_rows)
         replace_partitions(spark, summary, fresh, ["state_usps"], [(s,) for s in touched])
 
     stream = read_table_stream(spark, base_dir, "offers", max_files_per_trigger=max_files_per_trigger)
@@ -76,9 +83,10 @@ def tiles_quarter_refresh_stream(
 ) -> DataFrame:
     """Keep the quarterly speed trend current as tile files arrive.
 
-    Each batch's tiles are landed by (type, year, quarter, batch); every
-    touched quarter is recomputed from all its landed tiles and its summary
-    partition replaced.  The trend rows of the touched quarters, and of every
+    Each batch's tiles are matched to their state once and landed by (type,
+    year, quarter, batch); every touched quarter is recomputed from all of its
+    landed matched tiles (no second spatial join) and its summary partition
+    replaced.  The trend rows of the touched quarters, and of every
     later quarter of the same network type, are then rewritten, since their
     change from the previous row may have moved.  Returns the trend table.
     """
@@ -92,16 +100,18 @@ def tiles_quarter_refresh_stream(
     qkeys = ["network_type", "year", "quarter"]
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*TILE_COLUMNS).withColumn("batch_id", F.lit(batch_id))
-        overwrite_partitions(rows, landed, ["type", "year", "quarter", "batch_id"])
+        matched = points_in_regions(batch.select(*TILE_COLUMNS), regions).withColumn("batch_id", F.lit(batch_id))
+        overwrite_partitions(matched, landed, ["type", "year", "quarter", "batch_id"])
+        # Quarters of the batch's raw tiles, matched or not (bounded by
+        # network types times quarters).
         touched = sorted(
             (r["type"], int(r["year"]), int(r["quarter"]))
-            for r in rows.select("type", "year", "quarter").distinct().collect()
+            for r in batch.select("type", "year", "quarter").distinct().collect()
         )
         if not touched:
             return
-        tiles = spark.read.parquet(landed).where(speed_ops.select_quarters(touched))
-        fresh = speed_ops.speed_summary(points_in_regions(tiles.select(*TILE_COLUMNS), regions))
+        tiles = spark.read.schema(matched.schema).parquet(landed).where(speed_ops.select_quarters(touched))
+        fresh = speed_ops.speed_summary(tiles)
         summary = replace_partitions(spark, quarters, fresh, qkeys, touched)
         # The quarter list is bounded by network types times quarters.
         present = sorted(
