@@ -1,8 +1,9 @@
 """Streaming refreshes: recompute the summaries a batch of new files touches.
 
-Both jobs land each micro-batch's rows in a table partitioned by its
-summary key and by batch id, written with dynamic partition overwrite, so a
-replayed batch rewrites the same files instead of adding a copy.  The keys a
+Both jobs land each micro-batch (as weighted offer rows, or as tiles matched
+to their state) in a table partitioned by its summary key and by batch id,
+written with dynamic partition overwrite, so a replayed batch rewrites the
+same files instead of adding a copy.  The keys a
 batch touches (states, or network type and quarter) are few, so they are
 collected to parameterise the partition-pruned recomputation, which always
 reads every landed file of a touched key, never just the new batch.
@@ -23,10 +24,6 @@ from bandscope.sources.tables import read_table
 from bandscope.sources.tiles import TILE_COLUMNS
 
 
-def _run(query) -> None:
-    query.awaitTermination()
-
-
 def offers_state_refresh_stream(
     spark: SparkSession,
     base_dir: str,
@@ -64,12 +61,9 @@ def offers_state_refresh_stream(
         replace_partitions(spark, summary, fresh, ["state_usps"], [(s,) for s in touched])
 
     stream = read_table_stream(spark, base_dir, "offers", max_files_per_trigger=max_files_per_trigger)
-    _run(
-        stream.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(refresh)
-        .trigger(availableNow=True)
-        .start()
-    )
+    stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(refresh).trigger(
+        availableNow=True
+    ).start().awaitTermination()
     return spark.read.parquet(summary).select(*market_ops.SUMMARY_COLUMNS)
 
 
@@ -129,10 +123,7 @@ def tiles_quarter_refresh_stream(
         overwrite_partitions(changed, trend_table, qkeys)
 
     stream = read_table_stream(spark, base_dir, "tiles", max_files_per_trigger=max_files_per_trigger)
-    _run(
-        stream.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(refresh)
-        .trigger(availableNow=True)
-        .start()
-    )
+    stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(refresh).trigger(
+        availableNow=True
+    ).start().awaitTermination()
     return spark.read.parquet(trend_table).select(*speed_ops.TREND_COLUMNS)
