@@ -10,9 +10,10 @@ Spark has no spatial index, so one is built from DataFrame operations:
    group's x-extent; the join is a broadcast hash join when the index is
    small enough (its size is measured first) and a shuffle join on the band
    otherwise, where adaptive execution splits a hot band.
-4. For each candidate, array functions count the edges a ray to +x
-   crosses (even-odd rule, which also handles holes) and test whether the
-   point lies on any edge.  Points on an edge or vertex match nothing.
+4. For each candidate, one pass of ``aggregate`` over the edge array counts
+   the edges a ray to +x crosses (even-odd rule, which also handles holes)
+   and tests whether the point lies on any edge.  Points on an edge or
+   vertex match nothing.
 
 Everything runs inside the JVM; no Python is evaluated per point.
 """
@@ -33,24 +34,22 @@ transform(
     'x2', pts[(i + 1) % size(pts)].x, 'y2', pts[(i + 1) % size(pts)].y))
 """
 
-# (x2 - x1) * (py - y1) - (y2 - y1) * (px - x1): zero when the point is on the
-# edge's line; its sign tells on which side of the edge the point lies.
-_SIDE = "((e.x2 - e.x1) * (_py - e.y1) - (e.y2 - e.y1) * (_px - e.x1))"
-
-_ON_EDGE = f"""
-exists(_edges, e ->
-  {_SIDE} = 0
-  AND _px BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2)
-  AND _py BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2))
-"""
-
-# The ray from the point towards +x crosses an edge that straddles the
-# point's y when the point lies to the left of the edge's upward direction.
-_CROSSINGS = f"""
-size(filter(_edges, e ->
-  ((e.y1 > _py) != (e.y2 > _py))
-  AND ({_SIDE} > 0) = (e.y2 > e.y1)
-  AND {_SIDE} != 0))
+# One pass over a candidate's edges.  For each edge, side =
+# (x2 - x1) * (py - y1) - (y2 - y1) * (px - x1) is zero when the point is on
+# the edge's line and otherwise tells on which side of the edge it lies.  The
+# ray from the point towards +x crosses an edge that straddles the point's y
+# when the point lies to the left of the edge's upward direction; the point is
+# on the edge when side is zero inside the edge's bounding box.
+_SCAN = """
+aggregate(_edges, named_struct('crossings', 0, 'on_edge', false), (acc, e) ->
+  named_struct(
+    'crossings', acc.crossings + IF(
+      ((e.y1 > _py) != (e.y2 > _py))
+      AND (((e.x2 - e.x1) * (_py - e.y1) - (e.y2 - e.y1) * (_px - e.x1)) > 0) = (e.y2 > e.y1), 1, 0),
+    'on_edge', acc.on_edge OR (
+      (e.x2 - e.x1) * (_py - e.y1) - (e.y2 - e.y1) * (_px - e.x1) = 0
+      AND _px BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2)
+      AND _py BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2))))
 """
 
 
@@ -105,7 +104,8 @@ def points_in_regions(
         "_band", F.floor(F.col("_py") / band)
     )
     cand = pts.join(idx, pts["_band"] == idx["_band"], "inner")
-    # The x-extent test comes first so the array work runs only for candidates.
-    in_extent = (F.col("_px") >= F.col("_xmin")) & (F.col("_px") <= F.col("_xmax"))
-    inside = in_extent & (F.expr(_CROSSINGS) % 2 == 1) & ~F.expr(_ON_EDGE)
-    return cand.where(inside).select(*[pts[c] for c in cols], F.col("_region").alias(out_col))
+    # The x-extent test comes first so the array pass runs only for candidates.
+    in_extent = cand.where((F.col("_px") >= F.col("_xmin")) & (F.col("_px") <= F.col("_xmax")))
+    scanned = in_extent.withColumn("_scan", F.expr(_SCAN))
+    inside = (F.col("_scan.crossings") % 2 == 1) & ~F.col("_scan.on_edge")
+    return scanned.where(inside).select(*[pts[c] for c in cols], F.col("_region").alias(out_col))
