@@ -92,6 +92,9 @@ def speed_summary(matched: DataFrame, method: str | None = None) -> DataFrame:
     counts = [F.count(F.lit(1)).alias("tiles"), F.sum("tests").alias("total_tests")]
     if method == "map":
         return base.groupBy(*keys).agg(*counts, *[F.median(m).alias(m) for m in medians]).select(*SPEED_COLUMNS)
+    # The split method reads the rows once per median; materialize them so
+    # the spatial join behind them runs once.
+    base = base.checkpoint(eager=True)
     out = base.groupBy(*keys).agg(*counts)
     for m in medians:
         out = out.join(exact_median(base, keys, m, m), keys, "left")
