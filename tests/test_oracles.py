@@ -109,7 +109,7 @@ WRITES = {
 }
 
 
-@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+@pytest.mark.parametrize("dataset", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_reference_sql(spark, out_dir, name, dataset):
     base = data_dir(dataset)
