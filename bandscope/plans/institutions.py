@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,6 @@ def institution_points_job(spark: SparkSession, base_dir: str, out_dir: str | No
     inst = read_table(spark, base_dir, "institutions")
     points = publish(ops.map_points(inst), f"{root}/institution_points")
     payload = f"{root}/institution_payload"
-    ops.type_labels(spark).coalesce(1).write.mode("overwrite").json(f"{payload}/labels")
     as_array = F.to_json(
         F.array(
             F.col("latitude").cast("variant"),
@@ -31,8 +32,15 @@ def institution_points_job(spark: SparkSession, base_dir: str, out_dir: str | No
             F.col("state").cast("variant"),
         )
     )
-    points.select(as_array.alias("value")).write.mode("overwrite").text(f"{payload}/points")
-    ops.point_summary(inst).coalesce(1).write.mode("overwrite").json(f"{payload}/summary")
+    writes = [
+        lambda: ops.type_labels(spark).coalesce(1).write.mode("overwrite").json(f"{payload}/labels"),
+        lambda: points.select(as_array.alias("value")).write.mode("overwrite").text(f"{payload}/points"),
+        lambda: ops.point_summary(inst).coalesce(1).write.mode("overwrite").json(f"{payload}/summary"),
+    ]
+    # The three parts are independent Spark jobs; run them concurrently.
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for done in [pool.submit(write) for write in writes]:
+            done.result()
     return points
 
 
