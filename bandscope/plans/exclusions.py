@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bandscope.operators import exclusions as ops
@@ -21,8 +23,12 @@ def exclusion_summary_job(spark: SparkSession, base_dir: str, out_dir: str | Non
     """
     root = output_root(spark, out_dir)
     pre = publish(counts(spark, base_dir), f"{root}/unfunded_counts")
-    publish(ops.exclusions_overall(pre), f"{root}/exclusions_overall")
-    return publish(ops.exclusions_by_state(pre), f"{root}/exclusions_by_state")
+    # The two tables read the same small published counts; write them concurrently.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        overall = pool.submit(publish, ops.exclusions_overall(pre), f"{root}/exclusions_overall")
+        by_state = pool.submit(publish, ops.exclusions_by_state(pre), f"{root}/exclusions_by_state")
+        overall.result()
+        return by_state.result()
 
 
 def exclusions_overall(spark: SparkSession, base_dir: str) -> DataFrame:
