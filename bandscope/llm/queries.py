@@ -21,6 +21,7 @@ from bandscope.llm import (
     packing,
     secrets,
     simhash,
+    substrings,
     toxicity,
 )
 from bandscope.llm.frames import held_out, read
@@ -107,3 +108,15 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Repetition figures of every document and whether line-first cleaning keeps it."""
     return line_quality.judge(read(spark, base_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that start earlier."""
+    cleaned = substrings.remove_repeats(read(spark, base_dir, "documents"))
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
