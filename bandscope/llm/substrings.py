@@ -18,7 +18,8 @@ windows share.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -163,6 +164,17 @@ def repeated_starts(snippets: list[tuple], length: int) -> Iterator[tuple[int, i
     yield from zip(which[repeats].tolist(), within[repeats].tolist())
 
 
+def merged(stretches: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Overlapping and adjoining stretches put together, in order."""
+    joined: list[tuple[int, int]] = []
+    for start, end in sorted(stretches):
+        if joined and start <= joined[-1][1]:
+            joined[-1] = joined[-1][0], max(joined[-1][1], end)
+        else:
+            joined.append((start, end))
+    return joined
+
+
 def _version(text: Column) -> Column:
     """19 bits that tell apart texts that share an id."""
     return F.xxhash64(text).bitwiseAND(F.lit((1 << 19) - 1))
@@ -209,29 +221,58 @@ def remove_repeats(
         named.withColumn("times", F.count("*").over(Window.partitionBy("anchor")))
         .where("times > 1")
         .groupBy("document", (F.col("run").bitwiseAND(F.lit((1 << 19) - 1))).alias("version"))
-        .agg(F.collect_list(F.struct("anchor", "run")).alias("runs"))
+        .agg(F.collect_set("run").alias("runs"))
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The text around each shared anchor: all windows that the anchor names."""
-        names = ["anchor", "snippet", "to_anchor", "document", "version", "start"]
-        for batch in batches:
-            for part in (batch.slice(i, 200) for i in range(0, batch.num_rows, 200)):
-                rows = []
-                for document, version, text, runs in zip(*(part.column(i).to_pylist() for i in range(4))):
-                    data = text.encode("utf-8", "surrogatepass")
-                    for anchor, run in {(r["anchor"], r["run"]) for r in runs}:
-                        start, count, to_anchor = run >> 33, run >> 26 & 127, run >> 19 & 127
-                        snippet = data[start : start + count + length - 1]
-                        rows.append((anchor, snippet, to_anchor, document, version, start))
-                columns = list(zip(*rows)) or [()] * 6
-                kinds = [pa.int64(), pa.binary(), *[pa.int64()] * 4]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+        """The text around each shared anchor: all windows that the anchor names.
 
+        Of equal snippets in a batch only the first can be the corpus's first;
+        the others are settled here and go on as stretches to remove.
+        """
+        from xxhash import xxh64_intdigest
+
+        names = ["anchor", "snippet", "to_anchor", "document", "version", "start", "end"]
+        for batch in batches:
+            first: dict[bytes, tuple[int, int, int]] = {}
+            offset: dict[bytes, int] = {}
+            settled: dict[tuple[int, int], list[tuple[int, int]]] = {}
+            for row in range(batch.num_rows):
+                document, version, text, runs = (batch.column(i)[row] for i in range(1, 5))
+                document, version, data = document.as_py(), version.as_py(), text.as_py().encode("utf-8", "surrogatepass")
+                packed = np.sort(runs.values.to_numpy())
+                starts, counts, to_anchors = packed >> 33, packed >> 26 & 127, packed >> 19 & 127
+                for start, end, to_anchor in zip(
+                    starts.tolist(), (starts + counts + length - 1).tolist(), to_anchors.tolist()
+                ):
+                    snippet, here = data[start:end], (document, version, start)
+                    known = first.get(snippet)
+                    if known is None or here < known:
+                        first[snippet], offset[snippet] = here, to_anchor
+                        here = known
+                    if here is not None and here != first[snippet]:
+                        settled.setdefault(here[:2], []).append((here[2], here[2] + end - start))
+            keys = [xxh64_intdigest(s[o : o + ANCHOR]) for s, o in offset.items()]
+            done = [(*of, *stretch) for of, stretches in settled.items() for stretch in merged(stretches)]
+            where = np.array([*first.values()], np.int64).reshape(-1, 3)
+            gone = np.array(done, np.int64).reshape(-1, 4)
+            none = np.zeros(len(gone), np.int64)
+            columns = [
+                pa.array(np.concatenate([np.array(keys, np.uint64).view(np.int64), gone[:, 0]])),
+                pa.array([*first, *[None] * len(gone)], pa.binary()),
+                pa.array(np.concatenate([np.array([*offset.values()], np.int64), none])),
+                *(pa.array(np.concatenate([where[:, i], gone[:, i]])) for i in range(3)),
+                pa.array(np.concatenate([np.zeros(len(where), np.int64), gone[:, 3]])),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    # Both joins read the same columns of the texts, so Spark shuffles these once.
     snippets = (
         texts.join(shared, ["document", "version"])
-        .select("document", "version", "text", "runs")
-        .mapInArrow(cut, "anchor long, snippet binary, to_anchor long, document long, version long, start long")
+        .select("doc_id", "document", "version", "text", "runs")
+        .mapInArrow(
+            cut, "anchor long, snippet binary, to_anchor long, document long, version long, start long, end long"
+        )
         .repartition("anchor")
         .sortWithinPartitions("anchor", "snippet", "document", "version", "start")
     )
@@ -259,7 +300,10 @@ def remove_repeats(
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["document", "version", "start", "end"])
 
         for batch in batches:
-            for anchor, snippet, to_anchor, *occurrence in zip(*(c.to_pylist() for c in batch.columns)):
+            for anchor, snippet, to_anchor, *occurrence, end in zip(*(c.to_pylist() for c in batch.columns)):
+                if snippet is None:
+                    found.append((*occurrence, end))
+                    continue
                 if anchor != at_hand:
                     if len(group) > 1:
                         waiting += group
@@ -291,15 +335,10 @@ def remove_repeats(
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
                 sizes, runs, kept = [], [], []
                 for text, stretches in zip(part.column(1).to_pylist(), part.column(2).to_pylist()):
-                    data, merged = text.encode("utf-8", "surrogatepass"), []
-                    for start, end in sorted((s["start"], s["end"]) for s in stretches or ()):
-                        if merged and start <= merged[-1]["end"]:
-                            merged[-1]["end"] = max(merged[-1]["end"], end)
-                        else:
-                            merged.append({"start": start, "end": end})
-                    edges = [0, *(x for run in merged for x in (run["start"], run["end"])), len(data)]
+                    data, gone = text.encode("utf-8", "surrogatepass"), merged((x["start"], x["end"]) for x in stretches or ())
+                    edges = [0, *chain.from_iterable(gone), len(data)]
                     sizes.append(len(data))
-                    runs.append(merged)
+                    runs.append([{"start": a, "end": b} for a, b in gone])
                     kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
                 columns = [part.column(0), pa.array(sizes, pa.int64()), pa.array(runs, kind), pa.array(kept, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "removed", "kept"])
