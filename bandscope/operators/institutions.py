@@ -39,37 +39,37 @@ def map_points(institutions: DataFrame, territories: Sequence[str] = UNMAPPED_TE
 def point_summary(institutions: DataFrame, territories: Sequence[str] = UNMAPPED_TERRITORIES) -> DataFrame:
     """Long-form summary rows (metric, item, value) from one scan.
 
-    The scan is pre-aggregated per (state, type, usable), a table bounded by
-    states times type codes, and every metric is derived from it.
+    Rows are counted per state, type and usability; each count then adds to
+    every metric it belongs to.  Totals are there even when nothing counts.
     """
-    pre = institutions.groupBy("state", "type", usable().alias("ok")).agg(F.count(F.lit(1)).alias("n"))
-    ok = pre.where(F.col("ok"))
-    territory = F.col("state").isin(list(territories))
-
-    def total(metric: str, rows: DataFrame) -> DataFrame:
-        return rows.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("value")).select(
-            F.lit(metric).alias("metric"), F.lit(None).cast("string").alias("item"), "value"
+    counts = institutions.groupBy("state", "type", usable().alias("ok")).agg(F.count(F.lit(1)).alias("n"))
+    ok, territory = F.col("ok"), F.col("state").isin(list(territories))
+
+    def entry(metric: str, counted: Column, item: Column | None = None) -> Column:
+        item = F.lit(None) if item is None else item
+        return F.when(counted, F.struct(F.lit(metric).alias("metric"), item.cast("string").alias("item")))
+
+    entries = F.array_compact(
+        F.array(
+            entry("total_usable", ok),
+            entry("mapped", ok & ~territory),
+            entry("rejected", ~ok),
+            entry("type_count", ok, lookup("type", INSTITUTION_TYPE_LABELS, F.col("type"))),
+            entry("territory_excluded", ok & territory, F.col("state")),
+            entry("state_covered", ok, F.col("state")),
         )
-
-    type_label = lookup("type", INSTITUTION_TYPE_LABELS, F.col("type"))
-    parts = [
-        total("total_usable", ok),
-        total("mapped", ok.where(~territory)),
-        total("rejected", pre.where(~F.col("ok"))),
-        ok.groupBy(type_label.alias("item")).agg(F.sum("n").alias("value")).select(
-            F.lit("type_count").alias("metric"), "item", "value"
-        ),
-        ok.where(territory).groupBy(F.col("state").alias("item")).agg(F.sum("n").alias("value")).select(
-            F.lit("territory_excluded").alias("metric"), "item", "value"
-        ),
-        ok.select(F.col("state").alias("item")).distinct().select(
-            F.lit("state_covered").alias("metric"), "item", F.lit(1).cast("long").alias("value")
-        ),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    )
+    zeros = institutions.sparkSession.createDataFrame(
+        [(m, None, 0) for m in ("total_usable", "mapped", "rejected")], "metric string, item string, n long"
+    )
+    value = F.when(F.col("metric") == "state_covered", F.lit(1)).otherwise(F.sum("n")).cast("long")
+    return (
+        counts.select(F.explode(entries).alias("_entry"), "n")
+        .select("_entry.metric", "_entry.item", "n")
+        .unionByName(zeros)
+        .groupBy("metric", "item")
+        .agg(value.alias("value"))
+    )
 
 
 def point_density(institutions: DataFrame, cell: float = 0.5, territories: Sequence[str] = UNMAPPED_TERRITORIES) -> DataFrame:

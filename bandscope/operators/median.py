@@ -1,73 +1,68 @@
-"""Exact medians that split a hot group across tasks.
+"""Exact medians of whole numbers that split large groups over tasks.
 
-``percentile``/``median`` merge per-task value-to-count maps, so the last
-task of a group holds one entry per distinct value of that group.  For a
-group that holds a large share of a very large table, this operator finds
-the same exact, interpolated median without any task holding the group:
-
-1. identical (group, value) rows are counted (a map-side combined
-   aggregate, which spreads a hot group over tasks by value);
-2. a bounded per-group sketch (``percentile_approx`` at ``buckets - 1``
-   fractions) only chooses value ranges ("buckets") for each group;
-3. exact counts per (group, bucket) locate the bucket holding each middle
-   rank;
-4. only the distinct values of those buckets are ranked, to read off the
-   two middle values.
-
-The sketch never decides the answer, so the result is exact whatever the
-sketch's error; it only keeps the ranked buckets small.
+``median`` merges one value-to-count map per group, so a group that holds a
+large share of a large table ends in one task's memory.  Here equal values are
+counted first, which spreads a group over tasks by value, then gathered by value
+range; running totals over the ranges say which of them holds a group's middle,
+and only that range is searched.  The input is read once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str, buckets: int = 100, accuracy: int = 10000) -> DataFrame:
-    """Exact interpolated median of ``value`` per ``keys`` group; null values are ignored.
+def _value_at(rank: Column) -> Column:
+    """The value with this rank in its group, from the range's values and their counts."""
+
+    def step(found: Column, v: Column) -> Column:
+        seen = found["seen"] + v["n"]
+        value = F.when(found["value"].isNull() & (seen >= rank), v["value"]).otherwise(found["value"])
+        return F.struct(seen.alias("seen"), value.alias("value"))
+
+    start = F.struct(F.col("_before").alias("seen"), F.lit(None).cast("long").alias("value"))
+    held = (F.col("_before") < rank) & (F.col("_before") + F.col("_rows") >= rank)
+    return F.when(held, F.aggregate(F.array_sort("_values"), start, step, lambda found: found["value"]))
+
 
-    Returns one row per group with at least one non-null value: ``keys`` and
-    ``out``.  Matches ``percentile(value, 0.5)``.
+def middle_values(df: DataFrame, keys: Sequence[str], columns: Sequence[str], total: str, width: int = 1024) -> DataFrame:
+    """Per group: ``rows``, the sum of ``total``, and each column's middle values.
+
+    The one or two middle values of a column are ``<column>_low`` and
+    ``<column>_high``; null values are ignored.  A range has ``width`` values.
     """
-    keys = list(keys)
-    v = F.col(value).cast("double")
-    rows = df.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    pairs = rows.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    fractions = [i / buckets for i in range(1, buckets)]
-    cuts = rows.groupBy(*keys).agg(F.percentile_approx("_v", fractions, accuracy).alias("_cuts"))
-    bucketed = pairs.join(cuts, keys).select(
-        *keys, "_v", "_c", F.size(F.filter("_cuts", lambda cut: cut < F.col("_v"))).alias("_b")
-    )
-    per_bucket = bucketed.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
-    group = Window.partitionBy(*keys)
-    before = F.coalesce(
-        F.sum("_bc").over(group.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+    each = F.explode(
+        F.array(*(F.struct(F.lit(c).alias("metric"), F.col(c).cast("long").alias("value")) for c in columns))
     )
-    # Ranks are 0-based; the median sits at (n - 1) / 2, between ranks lo and hi.
-    located = per_bucket.select(
-        *keys,
-        "_b",
-        before.alias("_start"),
-        F.col("_bc"),
-        F.sum("_bc").over(group).alias("_n"),
-    ).withColumn("_lo", F.floor((F.col("_n") - 1) / 2)).withColumn("_hi", F.ceil((F.col("_n") - 1) / 2))
-    def holds(rank: str):
-        return (F.col("_start") <= F.col(rank)) & (F.col(rank) < F.col("_start") + F.col("_bc"))
-
-    chosen = located.where(holds("_lo") | holds("_hi")).select(*keys, "_b", "_start", "_lo", "_hi")
-    ranked = bucketed.join(chosen, [*keys, "_b"])
-    end = F.col("_start") + F.sum("_c").over(
-        Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    group = Window.partitionBy(*keys, "metric")
+    before = group.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (
+        df.select(*keys, total, each.alias("_each"))
+        .groupBy(*keys, "_each.metric", "_each.value")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(total).alias(total))
+        .groupBy(*keys, "metric", F.floor(F.col("value") / width).alias("range"))
+        .agg(
+            F.sum("n").alias("n"),
+            F.sum(total).alias(total),
+            F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)).alias("_rows"),
+            F.collect_list(F.struct("value", "n")).alias("_values"),
+        )
+        .repartition(*keys)
+        .withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+        .withColumn("_all", F.sum("_rows").over(group))
+        .withColumn("_low", _value_at(F.expr("(_all + 1) div 2")))
+        .withColumn("_high", _value_at(F.expr("(_all + 2) div 2")))
     )
-    ranked = ranked.withColumn("_end", end).withColumn("_first", F.col("_end") - F.col("_c"))
-    def at(rank: str):
-        return F.max(F.when((F.col("_first") <= F.col(rank)) & (F.col(rank) < F.col("_end")), F.col("_v")))
-
-    picked = ranked.groupBy(*keys).agg(at("_lo").alias("_vlo"), at("_hi").alias("_vhi"))
-    median = F.when(F.col("_vlo") == F.col("_vhi"), F.col("_vlo")).otherwise(
-        F.lit(0.5) * F.col("_vlo") + F.lit(0.5) * F.col("_vhi")
+    one = F.col("metric") == columns[0]
+    return ranges.groupBy(*keys).agg(
+        F.sum(F.when(one, F.col("n"))).alias("rows"),
+        F.sum(F.when(one, F.col(total))).alias(total),
+        *(
+            F.max(F.when(F.col("metric") == c, F.col(f"_{end}"))).alias(f"{c}_{end}")
+            for c in columns
+            for end in ("low", "high")
+        ),
     )
-    return picked.select(*keys, median.alias(out))

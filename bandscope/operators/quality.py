@@ -6,20 +6,28 @@ checks compose: the report counts every check's rows in one Spark job.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def out_of_domain(df: DataFrame, table: str, column: str, allowed: Sequence) -> DataFrame:
-    """Values of ``column`` outside ``allowed`` (exact; nulls are not violations)."""
-    c = F.col(column)
+def out_of_domain(df: DataFrame, table: str, domains: Mapping[str, Sequence]) -> DataFrame:
+    """Values outside their column's allowed set (exact; nulls are not violations), from one scan."""
+    checked = F.array(
+        *(
+            F.when(
+                ~F.col(c).isin(list(allowed)),
+                F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")),
+            )
+            for c, allowed in domains.items()
+        )
+    )
     return (
-        df.where(c.isNotNull() & ~c.isin(list(allowed)))
-        .groupBy(c.cast("string").alias("value"))
+        df.select(F.explode(F.array_compact(checked)).alias("_found"))
+        .groupBy("_found.column_name", "_found.value")
         .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "value", "rows")
+        .select(F.lit(table).alias("table_name"), "column_name", "value", "rows")
     )
 
 

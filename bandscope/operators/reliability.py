@@ -42,7 +42,7 @@ def reply_times(text: Column) -> Column:
 
 
 def _mean(times: Column) -> Column:
-    return F.aggregate(times, F.lit(0.0), lambda acc, t: acc + t) / F.size(times)
+    return F.try_divide(F.aggregate(times, F.lit(0.0), lambda acc, t: acc + t), F.size(times))
 
 
 def _sample_std(times: Column, mean: Column) -> Column:
@@ -55,14 +55,15 @@ def parse_ping(logs: DataFrame, text_col: str = "ping_output") -> DataFrame:
     """Add latency_avg_ms, latency_jitter_ms and packet_loss_pct (2 places) from the transcript."""
     text = F.col(text_col)
     times = F.col("_times")
-    mean = _mean(times)
+    mean = F.col("_mean")  # a column of its own, so that it is not computed again for every reply
     has_replies = text.isNotNull() & (F.size(times) > 0)
     return (
         logs.withColumn("_times", reply_times(text))
+        .withColumn("_mean", _mean(times))
         .withColumn("latency_avg_ms", round_half_even(F.when(has_replies, mean), 2))
         .withColumn("latency_jitter_ms", round_half_even(F.when(has_replies, _sample_std(times, mean)), 2))
         .withColumn("packet_loss_pct", round_half_even(F.when(text.isNotNull(), packet_loss_pct(text)), 2))
-        .drop("_times")
+        .drop("_times", "_mean")
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bandscope.functions.exprs import pct_change, round_half_even, safe_ratio
-from bandscope.operators.median import exact_median
+from bandscope.operators.median import middle_values
 from bandscope.operators.subsidy import fail_when
 
 SPEED_COLUMNS = [
@@ -64,41 +64,22 @@ def select_quarters(wanted: Sequence[tuple[str, int, int]], type_col: str = "typ
     return cond
 
 
-# Session setting choosing how the tile summaries take exact medians: "map"
-# (Spark's percentile, the default) or "split" (see bandscope.operators.median,
-# for groups too large for one task's distinct-value map).
-MEDIAN_METHOD_CONF = "spark.bandscope.exactMedian"
-
-
-def speed_summary(matched: DataFrame, method: str | None = None) -> DataFrame:
+def speed_summary(matched: DataFrame) -> DataFrame:
     """Per (state, network type, year, quarter): tiles, tests and exact medians.
 
-    Medians are not weighted by tests; kbps become Mbps by / 1000.  Both
-    median methods give the same exact result.
+    Medians are not weighted by tests; kbps become Mbps by / 1000.
     """
-    method = method or matched.sparkSession.conf.get(MEDIAN_METHOD_CONF, "map")
-    base = matched.select(
-        "state_usps",
-        F.col("type").alias("network_type"),
-        "year",
-        "quarter",
-        "tests",
-        (F.col("avg_d_kbps") / 1000.0).alias("median_down_mbps"),
-        (F.col("avg_u_kbps") / 1000.0).alias("median_up_mbps"),
-        F.col("avg_lat_ms").cast("double").alias("median_latency_ms"),
-    )
     keys = ["state_usps", "network_type", "year", "quarter"]
-    medians = ["median_down_mbps", "median_up_mbps", "median_latency_ms"]
-    counts = [F.count(F.lit(1)).alias("tiles"), F.sum("tests").alias("total_tests")]
-    if method == "map":
-        return base.groupBy(*keys).agg(*counts, *[F.median(m).alias(m) for m in medians]).select(*SPEED_COLUMNS)
-    # The split method reads the rows once per median; materialize them so
-    # the spatial join behind them runs once.
-    base = base.checkpoint(eager=True)
-    out = base.groupBy(*keys).agg(*counts)
-    for m in medians:
-        out = out.join(exact_median(base, keys, m, m), keys, "left")
-    return out.select(*SPEED_COLUMNS)
+    scales = {"avg_d_kbps": ("median_down_mbps", 1000.0), "avg_u_kbps": ("median_up_mbps", 1000.0)}
+    scales["avg_lat_ms"] = ("median_latency_ms", 1.0)
+    middle = middle_values(matched.withColumnRenamed("type", "network_type"), keys, list(scales), "tests")
+
+    def median(column: str, name: str, scale: float) -> Column:
+        low, high = F.col(f"{column}_low") / scale, F.col(f"{column}_high") / scale
+        return (low + (high - low) * 0.5).alias(name)
+
+    medians = (median(column, *to) for column, to in scales.items())
+    return middle.select(*keys, F.col("rows").alias("tiles"), F.col("tests").alias("total_tests"), *medians)
 
 
 def period_change(summary: DataFrame) -> DataFrame:

@@ -155,7 +155,12 @@ def verified_costs(state_figures: DataFrame) -> DataFrame:
     Amounts of exactly ``?`` are dropped; any other amount that does not
     parse as a number fails the job, naming it.
     """
-    rows = figure_rows(state_figures, "verified_deployment_cost", prefer="state").where(F.col("value") != "?")
+    return first_costs(figure_rows(state_figures, "verified_deployment_cost", prefer="state"))
+
+
+def first_costs(rows: DataFrame) -> DataFrame:
+    """The first row per state whose ``value`` is not ``?``, by ``source_file`` then ``line``."""
+    rows = rows.where(F.col("value") != "?")
     parsed = F.col("value").try_cast("double")
     checked = rows.withColumn("_amount", parsed).where(
         fail_when(F.col("_amount").isNull(), F.concat(F.lit("verified cost is not a number: "), F.col("value")))

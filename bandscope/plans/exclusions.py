@@ -21,7 +21,7 @@ def exclusion_summary_job(spark: SparkSession, base_dir: str, out_dir: str | Non
     Both are derived from one pre-aggregated scan, which is written once
     under the output root and read by both tables.
     """
-    root = output_root(spark, out_dir)
+    root = output_root(spark, out_dir, base_dir)
     pre = publish(counts(spark, base_dir), f"{root}/unfunded_counts")
     # The two tables read the same small published counts; write them concurrently.
     with ThreadPoolExecutor(max_workers=2) as pool:

@@ -19,13 +19,13 @@ def income(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def state_income_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish each state's latest real median household income."""
-    return publish(income(spark, base_dir), f"{output_root(spark, out_dir)}/state_income")
+    return publish(income(spark, base_dir), f"{output_root(spark, out_dir, base_dir)}/state_income")
 
 
 def affordability_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish plan prices as a share of monthly median household income."""
     afford = market_ops.affordability(cost_comparison(spark, base_dir), income(spark, base_dir))
-    return publish(afford, f"{output_root(spark, out_dir)}/affordability")
+    return publish(afford, f"{output_root(spark, out_dir, base_dir)}/affordability")
 
 
 def income_year_profile(spark: SparkSession, base_dir: str) -> DataFrame:

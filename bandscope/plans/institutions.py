@@ -20,7 +20,7 @@ def institution_points_job(spark: SparkSession, base_dir: str, out_dir: str | No
     line, written by every task in parallel) and ``summary`` (the long-form
     summary rows as JSON lines).
     """
-    root = output_root(spark, out_dir)
+    root = output_root(spark, out_dir, base_dir)
     inst = read_table(spark, base_dir, "institutions")
     points = publish(ops.map_points(inst), f"{root}/institution_points")
     payload = f"{root}/institution_payload"

@@ -44,18 +44,18 @@ def cost_comparison(spark: SparkSession, base_dir: str, summary: DataFrame | Non
 def offer_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the filings with resolved state and label, partitioned by state."""
     landed = offers_resolved(spark, base_dir)
-    return publish(landed, f"{output_root(spark, out_dir)}/offers_landed", partition_by=["state_usps"])
+    return publish(landed, f"{output_root(spark, out_dir, base_dir)}/offers_landed", partition_by=["state_usps"])
 
 
 def availability_summary_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the availability summary, partitioned by state."""
     summary = availability_summary(spark, base_dir)
-    return publish(summary, f"{output_root(spark, out_dir)}/availability_summary", partition_by=["state_usps"])
+    return publish(summary, f"{output_root(spark, out_dir, base_dir)}/availability_summary", partition_by=["state_usps"])
 
 
 def cost_comparison_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the cost comparison table."""
-    return publish(cost_comparison(spark, base_dir), f"{output_root(spark, out_dir)}/cost_comparison")
+    return publish(cost_comparison(spark, base_dir), f"{output_root(spark, out_dir, base_dir)}/cost_comparison")
 
 
 # ---------------------------------------------------------------- queries over the above

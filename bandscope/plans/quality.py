@@ -20,8 +20,9 @@ from bandscope.operators import quality as ops
 from bandscope.operators.market import GSO, LEO
 from bandscope.plans.income import income
 from bandscope.plans.market import availability_summary, cost_comparison
-from bandscope.plans.site import state_map_job
+from bandscope.plans.site import state_map_job, state_map_path
 from bandscope.plans.speed import latest_speed
+from bandscope.sinks.tables import path_exists
 from bandscope.sources.tables import INPUT_SCHEMAS, read_table, table_path
 
 
@@ -92,15 +93,14 @@ def check_required_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 def check_domain_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw values outside their allowed sets, with how many rows hold each."""
     codes = list(TECHNOLOGY_LABELS)
-    offers = read_table(spark, base_dir, "offers")
-    parts = [
-        ops.out_of_domain(offers, "offers", "state_usps", STATES_AND_DC),
-        ops.out_of_domain(offers, "offers", "technology", codes),
-        ops.out_of_domain(read_table(spark, base_dir, "locations"), "locations", "technology", codes),
-        ops.out_of_domain(read_table(spark, base_dir, "tiles"), "tiles", "type", NETWORK_TYPES),
-        ops.out_of_domain(read_table(spark, base_dir, "unfunded"), "unfunded", "reason", list(REASON_LABELS)),
-        ops.out_of_domain(read_table(spark, base_dir, "institutions"), "institutions", "type", list(INSTITUTION_TYPE_LABELS)),
-    ]
+    domains = {
+        "offers": {"state_usps": STATES_AND_DC, "technology": codes},
+        "locations": {"technology": codes},
+        "tiles": {"type": NETWORK_TYPES},
+        "unfunded": {"reason": list(REASON_LABELS)},
+        "institutions": {"type": list(INSTITUTION_TYPE_LABELS)},
+    }
+    parts = [ops.out_of_domain(read_table(spark, base_dir, t), t, columns) for t, columns in domains.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -200,11 +200,18 @@ def check_price_references(spark: SparkSession, base_dir: str) -> DataFrame:
 def check_map_consistency(
     spark: SparkSession, base_dir: str, out_dir: str | None = None, inputs: CheckInputs | None = None
 ) -> DataFrame:
-    """Published map rows whose cheapest technology differs from a fresh recomputation."""
+    """Published map rows whose cheapest technology differs from a fresh recomputation.
+
+    The map is read as it was published, never rewritten; only where none has
+    been published yet, this publishes the first.
+    """
     inputs = inputs or CheckInputs(spark, base_dir, out_dir)
-    published = state_map_job(spark, base_dir, out_dir, costs=inputs.costs(), summary=inputs.summary()).select(
-        "state_usps", F.col("cheapest_technology").alias("map_value")
-    )
+    stored = state_map_path(spark, base_dir, out_dir)
+    if path_exists(spark, stored):
+        published = spark.read.parquet(stored)
+    else:
+        published = state_map_job(spark, base_dir, out_dir, costs=inputs.costs(), summary=inputs.summary())
+    published = published.select("state_usps", F.col("cheapest_technology").alias("map_value"))
     fresh = market_ops.cheapest_technology(inputs.costs()).select(
         "state_usps", F.col("cheapest_technology").alias("recomputed_value")
     )

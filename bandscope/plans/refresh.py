@@ -51,17 +51,17 @@ def state_summary_refresh(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Refresh the published availability summary for ``states`` from the offers under ``base_dir``."""
-    table = table or f"{output_root(spark, out_dir)}/availability_summary"
+    table = table or f"{output_root(spark, out_dir, base_dir)}/availability_summary"
     return refresh_states(spark, read_table(spark, base_dir, "offers"), table, states)
 
 
 def zipped_offer_ingest(spark: SparkSession, archives_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land offers delivered as zip archives of CSV files as one table, partitioned by state."""
     offers = read_zipped_offers(spark, archives_dir)
-    return publish(ops.resolve_offers(offers), f"{output_root(spark, out_dir)}/offers_from_archives", partition_by=["state_usps"])
+    return publish(ops.resolve_offers(offers), f"{output_root(spark, out_dir, archives_dir)}/offers_from_archives", partition_by=["state_usps"])
 
 
 def csv_offer_ingest(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land offers filed as CSV files under ``csv_dir`` (headers may differ) as one table by state."""
     offers = read_csv_tree(spark, csv_dir, INPUT_SCHEMAS["offers"])
-    return publish(ops.resolve_offers(offers), f"{output_root(spark, out_dir)}/offers_from_csv", partition_by=["state_usps"])
+    return publish(ops.resolve_offers(offers), f"{output_root(spark, out_dir, csv_dir)}/offers_from_csv", partition_by=["state_usps"])

@@ -29,4 +29,4 @@ def samples(spark: SparkSession, base_dir: str) -> DataFrame:
 def reliability_report_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the per-label reliability summary."""
     summary = ops.reliability_summary(samples(spark, base_dir))
-    return publish(summary, f"{output_root(spark, out_dir)}/reliability_summary")
+    return publish(summary, f"{output_root(spark, out_dir, base_dir)}/reliability_summary")

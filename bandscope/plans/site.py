@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ def display(c: str, places: int) -> Column:
 
 def capitalised(c: str) -> Column:
     """First letter upper-cased, the rest as it is."""
-    return F.concat(F.upper(F.substring(c, 1, 1)), F.substring(c, 2, 1 << 20))
+    return F.concat(F.upper(F.substring(c, 1, 1)), F.expr(f"substring({c}, 2)"))
 
 
 def site_cost_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -144,6 +146,11 @@ def state_map(
     )
 
 
+def state_map_path(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> str:
+    """Where :func:`state_map_job` publishes the map."""
+    return f"{output_root(spark, out_dir, base_dir)}/state_map"
+
+
 def state_map_job(
     spark: SparkSession,
     base_dir: str,
@@ -153,8 +160,8 @@ def state_map_job(
     summary: DataFrame | None = None,
 ) -> DataFrame:
     """Publish the state map table and one GeoJSON feature per region, nulls kept."""
-    root = output_root(spark, out_dir)
-    published = publish(state_map(spark, base_dir, costs, summary), f"{root}/state_map")
+    root = output_root(spark, out_dir, base_dir)
+    published = publish(state_map(spark, base_dir, costs, summary), state_map_path(spark, base_dir, out_dir))
     export_geojson(published, f"{root}/state_map_geojson", MAP_PROPERTIES)
     return published
 
@@ -164,7 +171,7 @@ def site_report_export(spark: SparkSession, base_dir: str, out_dir: str | None =
 
     Returns the folder of each row kind.
     """
-    root = output_root(spark, out_dir)
+    root = output_root(spark, out_dir, base_dir)
     kinds = {
         "cost": site_cost_rows,
         "speed": site_speed_rows,
@@ -176,3 +183,20 @@ def site_report_export(spark: SparkSession, base_dir: str, out_dir: str | None =
         folders[kind] = f"{root}/site_rows/{kind}"
         export_report_rows(rows(spark, base_dir), folders[kind])
     return folders
+
+
+REPORT_COLUMNS = (
+    "state string, tech string, net string, provider string, price double, mbps double, up double, cpm double, "
+    "providers bigint, locations bigint, basis string, down double, lat double, tests bigint, q1 double, q2 double, "
+    "q3 double, pct12 double, pct double, income double, year int"
+)
+
+
+def site_rows_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export all report rows and return them as read back from the files, ``kind`` naming their folder."""
+    folders = site_report_export(spark, base_dir, out_dir)
+    parts = [
+        spark.read.schema(REPORT_COLUMNS).json(folder).select(F.lit(kind).alias("kind"), "*")
+        for kind, folder in folders.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)

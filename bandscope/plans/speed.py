@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bandscope.operators import speed as ops
 from bandscope.operators.spatial import points_in_regions
@@ -33,9 +36,11 @@ def latest_speed(spark: SparkSession, base_dir: str, as_of: tuple[int, int] = AS
     return ops.speed_summary(matched)
 
 
-def trend(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per (state, network, year, quarter) medians over every quarter, with the change."""
+def trend(spark: SparkSession, base_dir: str, periods: Sequence[tuple[int, int]] | None = None) -> DataFrame:
+    """Per (state, network, year, quarter) medians over every quarter, or ``periods`` only, with the change."""
     tiles = read_table(spark, base_dir, "tiles").select(*TILE_COLUMNS)
+    if periods is not None:
+        tiles = tiles.where(reduce(or_, ((F.col("year") == y) & (F.col("quarter") == q) for y, q in periods)))
     matched = points_in_regions(tiles, state_regions(spark, base_dir))
     return ops.period_change(ops.speed_summary(matched))
 
@@ -45,14 +50,14 @@ def trend(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def regional_speed_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish per-state speed medians of each network type's latest quarter."""
-    return publish(latest_speed(spark, base_dir), f"{output_root(spark, out_dir)}/speed_summary")
+    return publish(latest_speed(spark, base_dir), f"{output_root(spark, out_dir, base_dir)}/speed_summary")
 
 
 def speed_trend_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the quarterly trend, partitioned by network type, year and quarter."""
     return publish(
         trend(spark, base_dir),
-        f"{output_root(spark, out_dir)}/speed_trend",
+        f"{output_root(spark, out_dir, base_dir)}/speed_trend",
         partition_by=["network_type", "year", "quarter"],
     )
 
@@ -90,7 +95,7 @@ def tile_region_match(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def trend_pivot(spark: SparkSession, base_dir: str, periods: Sequence[tuple[int, int]] = PIVOT_PERIODS) -> DataFrame:
     """Three quarters' medians and both changes per (state, network)."""
-    return ops.trend_pivot(trend(spark, base_dir), periods)
+    return ops.trend_pivot(trend(spark, base_dir, periods), periods)
 
 
 def measured_vs_advertised(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,12 +6,14 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from bandscope.operators import market as market_ops
 from bandscope.operators import subsidy as ops
 from bandscope.operators.topn import result_profile, spread_summary
 from bandscope.plans.market import availability_summary
 from bandscope.sinks.tables import output_root, publish
+from bandscope.sources.csv_files import read_csv_tree
 from bandscope.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -75,17 +77,17 @@ def funding_allocation_job(spark: SparkSession, base_dir: str, out_dir: str | No
     offenders = ops.multi_project_locations(read_table(spark, base_dir, "locations")).count()
     if offenders:
         log.warning("%d location ids are filed under more than one project; their dollars and locations count twice", offenders)
-    return publish(funding(spark, base_dir), f"{output_root(spark, out_dir)}/funding_by_state_technology")
+    return publish(funding(spark, base_dir), f"{output_root(spark, out_dir, base_dir)}/funding_by_state_technology")
 
 
 def provisional_awards_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the provisional awards with the source that decided each."""
-    return publish(awards(spark, base_dir), f"{output_root(spark, out_dir)}/provisional_awards")
+    return publish(awards(spark, base_dir), f"{output_root(spark, out_dir, base_dir)}/provisional_awards")
 
 
 def award_comparison_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the award comparison."""
-    return publish(comparison(spark, base_dir), f"{output_root(spark, out_dir)}/award_comparison")
+    return publish(comparison(spark, base_dir), f"{output_root(spark, out_dir, base_dir)}/award_comparison")
 
 
 def funding_reconciliation_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -94,7 +96,7 @@ def funding_reconciliation_job(spark: SparkSession, base_dir: str, out_dir: str
     # so the locations are scanned once.
     detail = totals(spark, base_dir).checkpoint(eager=True)
     rec = ops.reconcile(detail, comparison(spark, base_dir, region_totals=detail))
-    return publish(rec, f"{output_root(spark, out_dir)}/funding_reconciliation")
+    return publish(rec, f"{output_root(spark, out_dir, base_dir)}/funding_reconciliation")
 
 
 # ---------------------------------------------------------------- queries
@@ -146,3 +148,26 @@ def reconciliation_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     rec = ops.reconcile(detail, comparison(spark, base_dir, region_totals=detail))
     profile = result_profile(rec, "flagged", value="pct_diff")
     return profile.select("flagged", "is_total", "states", F.col("median_value").alias("median_pct_diff"))
+
+
+VERIFIED_COST_FILE = StructType(
+    [StructField(c, StringType()) for c in ("state_usps", "value", "date", "source_file")]
+)
+#: Headers that the verified cost files use for these columns.
+VERIFIED_COST_HEADERS = {
+    "state": "state_usps",
+    "ntia_total_deployment_cost": "value",
+    "ntia_updated_date": "date",
+    "as_of_date": "date",
+}
+
+
+def verified_cost_files(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """First usable verified cost per state from the CSV files under ``csv_dir``; none without files."""
+    try:
+        rows = read_csv_tree(
+            spark, csv_dir, VERIFIED_COST_FILE, aliases=VERIFIED_COST_HEADERS, state_column=None, line_column="line"
+        )
+    except FileNotFoundError:
+        rows = spark.createDataFrame([], VERIFIED_COST_FILE).withColumn("line", F.lit(0))
+    return ops.first_costs(rows.where(F.col("state_usps").isNotNull()))

@@ -7,14 +7,17 @@ published files instead of re-running the plan.
 The output root is, in order: the ``out_dir`` a caller passes; the session
 setting ``spark.bandscope.output.dir``; or a folder under the session's
 checkpoint directory (``spark.checkpoint.dir``), which on a cluster is the
-shared folder every executor can reach.  Nothing is written to a
-machine-local temporary folder.
+shared folder every executor can reach; there each input folder has a folder
+of its own, so results from different inputs stand side by side.  Only in
+local mode, and only when no checkpoint folder is set, a temporary one is made.
 """
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -42,8 +45,8 @@ def _checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def output_root(spark: SparkSession, out_dir: str | None = None) -> str:
-    """Folder that published tables go to (see the module docstring)."""
+def output_root(spark: SparkSession, out_dir: str | None = None, source: str | None = None) -> str:
+    """Folder that published tables made from the input folder ``source`` go to (see the module docstring)."""
     if out_dir:
         return out_dir.rstrip("/")
     conf = spark.conf.get(OUTPUT_DIR_CONF, None)
@@ -51,7 +54,8 @@ def output_root(spark: SparkSession, out_dir: str | None = None) -> str:
         return conf.rstrip("/")
     ck = _checkpoint_dir(spark)
     if ck:
-        return ck.rstrip("/") + "/bandscope-tables"
+        own = f"/{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:12]}" if source else ""
+        return f"{ck.rstrip('/')}/bandscope-tables{own}"
     raise RuntimeError(
         f"No output folder: pass out_dir, set {OUTPUT_DIR_CONF}, or set spark.checkpoint.dir"
     )
@@ -92,20 +96,13 @@ def publish(
     return spark.read.schema(out_schema).parquet(path).select(*columns)
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
 
 
-def _delete_own(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
-
-
 def _key_match(keys: list[str], values: list[tuple]):
     """Predicate: the row's ``keys`` equal one of the ``values`` tuples."""
     from pyspark.sql import functions as F
@@ -128,29 +125,26 @@ def replace_partitions(
 ) -> DataFrame:
     """Replace every row of the partitions ``values`` (tuples over ``keys``) of ``table``.
 
-    Rows of other partitions stay as they are; a chosen partition without
-    new rows ends with no rows; the table is created when absent; running it
-    twice with the same input leaves the same table.  The table is
-    partitioned by ``keys``.
+    Only those partitions are written: the files of all others stay, also when
+    a write fails, and running it again repairs the chosen ones.  A chosen
+    partition without new rows ends with no rows; the table is created when
+    absent.  The table is partitioned by ``keys``.
 
-    The merged table is staged under the checkpoint folder first, because a
-    Spark job cannot overwrite a path it is reading; the staging copy is
-    made by this call and removed by it.  Tables replaced this way are
-    summaries bounded by their partition keys, so restaging them is cheap.
+    The new rows are written to a folder of their own first, since they may
+    come from the table itself.
     """
-    schema = new_rows.schema
     columns = new_rows.columns
-    if _path_exists(spark, table):
-        prior = spark.read.schema(schema).parquet(table).select(*columns)
-        merged = prior.where(~_key_match(keys, values)).unionByName(new_rows)
-    else:
-        merged = new_rows
-    stage = scratch_path(spark, "replace")
-    merged.write.mode("overwrite").partitionBy(*keys).parquet(stage)
-    staged = spark.read.schema(schema).parquet(stage).select(*columns)
-    staged.write.mode("overwrite").partitionBy(*keys).parquet(table)
-    _delete_own(spark, stage)
-    return spark.read.schema(schema).parquet(table).select(*columns)
+    staged = publish(new_rows, scratch_path(spark, "replace"))
+    overwrite_partitions(staged, table, keys)
+    stored = spark.read.schema(new_rows.schema).parquet(table).select(*columns, "_metadata.file_path")
+    filled = {tuple(r) for r in staged.select(*keys).distinct().collect()}
+    gone = [v for v in values if tuple(v) not in filled]
+    if gone:
+        files = stored.where(_key_match(keys, gone)).select("file_path").distinct().collect()
+        nothing = staged.drop(*keys).limit(0)
+        for folder in {"/".join(r[0].split("/")[-len(keys) - 1 : -1]) for r in files}:
+            nothing.write.mode("overwrite").parquet(f"{table}/{unquote(folder)}")
+    return spark.read.schema(new_rows.schema).parquet(table).select(*columns)
 
 
 def overwrite_partitions(df: DataFrame, table: str, keys: list[str]) -> None:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,13 +64,16 @@ def read_csv_tree(
     state_column: str | None = "state_usps",
     source_column: str | None = "source_file",
     suffix: str = ".csv",
+    line_column: str | None = None,
 ) -> DataFrame:
     """Every CSV file under ``folder`` as one table with ``schema``, columns bound by name.
 
     ``aliases`` maps header names to schema names (for example ``state`` to
     ``state_usps``).  With ``state_column`` a null or missing state is filled
     from the file's folder; with ``source_column`` each row records its
-    ``<folder>/<file>``.  No files is an error.
+    ``<folder>/<file>``.  With ``line_column`` each row gets a number that rises
+    within its file; such files are read whole, one task each.  No files is an
+    error.
     """
     files = _list_files(spark, folder, suffix)
     if not files:
@@ -77,8 +81,9 @@ def read_csv_tree(
     aliases = dict(aliases or {})
     types = {f.name: f.dataType for f in schema.fields}
     groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
-    for path in files:
-        groups[_header(spark, path)].append(path)
+    with ThreadPoolExecutor(max_workers=32) as pool:  # one line of each file
+        for path, header in zip(files, pool.map(lambda path: _header(spark, path), files)):
+            groups[header].append(path)
 
     parts = []
     for header, paths in groups.items():
@@ -89,6 +94,7 @@ def read_csv_tree(
             .option("header", True)
             .option("escape", '"')
             .option("mode", "FAILFAST")
+            .option("multiLine", line_column is not None)
             .csv(paths)
             .withColumn("_path", F.col("_metadata.file_path"))
         )
@@ -103,6 +109,8 @@ def read_csv_tree(
         out = df.select(*columns, "_path")
         if state_column:
             out = out.withColumn(state_column, F.coalesce(F.col(state_column), folder_state(F.col("_path"))))
+        if line_column:
+            out = out.withColumn(line_column, F.monotonically_increasing_id())
         parts.append(out.drop("_path"))
     result = parts[0]
     for p in parts[1:]:

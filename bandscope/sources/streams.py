@@ -27,10 +27,11 @@ def read_table_stream(
 
     A table stored as a folder is streamed as new files land in it; a table
     stored as one file is streamed from its folder, restricted to that file
-    name.
+    name.  Files are taken however old they are: by default Spark skips those
+    dated a week before the newest, which would lose late deliveries.
     """
     path = table_path(base_dir, name)
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_dir(spark, path):

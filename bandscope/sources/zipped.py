@@ -14,6 +14,7 @@ from __future__ import annotations
 import io
 import sys
 import zipfile
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.csv as pacsv
@@ -48,12 +49,18 @@ def _archive_state(path: str) -> str:
     return folder.split("_")[0].upper()
 
 
-def _member_table(data: bytes, member: str, state: str) -> pa.Table:
+def _member_tables(file, member: str, state: str) -> Iterator[pa.Table]:
+    """The rows of one CSV member, block by block.  Only an empty field is null; text such as NA stays text."""
     convert = pacsv.ConvertOptions(
         column_types={c: t for c, t in _ARROW_TYPES.items() if c != "source_file"},
+        null_values=[""],
         strings_can_be_null=True,
     )
-    table = pacsv.read_csv(io.BytesIO(data), convert_options=convert)
+    for block in pacsv.open_csv(file, convert_options=convert):
+        yield _offers_table(pa.Table.from_batches([block]), member, state)
+
+
+def _offers_table(table: pa.Table, member: str, state: str) -> pa.Table:
     n = table.num_rows
     columns = []
     for name in _COLUMNS:
@@ -81,8 +88,9 @@ def _unzip_batches(batches):
                 for member in archive.namelist():
                     if not member.lower().endswith(".csv"):
                         continue
-                    table = _member_table(archive.read(member), f"{folder}/{member}", state)
-                    yield from table.to_batches(max_chunksize=65536)
+                    with archive.open(member) as file:
+                        for table in _member_tables(file, f"{folder}/{member}", state):
+                            yield from table.to_batches(max_chunksize=65536)
 
 
 def read_zipped_offers(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The range-split exact median equals Spark's exact median."""
+"""Medians of whole numbers by value counts equal Spark's median."""
 
 from __future__ import annotations
 
@@ -6,45 +6,36 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from bandscope.operators.median import exact_median
-from bandscope.sources.tables import read_table
-from tests.compare import assert_same_rows
-from tests.conftest import data_dir
+from bandscope.operators.median import middle_values
+from bandscope.operators.speed import speed_summary
 
 
-def test_matches_median_on_tiles(spark):
-    tiles = read_table(spark, data_dir("sf0.01"), "tiles").withColumn("down", F.col("avg_d_kbps") / 1000.0)
-    keys = ["type", "year", "quarter"]
-    got = exact_median(tiles, keys, "down", "m", buckets=16)
-    expected = tiles.groupBy(*keys).agg(F.median("down").alias("m"))
-    assert_same_rows(got, expected, rel=0.0, abs_=0.0)
+def medians(df, width):
+    found = middle_values(df, ["g"], ["v"], "w", width)
+    return {r["g"]: (r["v_low"] + r["v_high"]) / 2 for r in found.collect() if r["v_low"] is not None}
 
 
-@settings(max_examples=10, deadline=None)
+@settings(max_examples=12, deadline=None)
 @given(
-    st.lists(st.tuples(st.integers(0, 2), st.one_of(st.none(), st.integers(-5, 5), st.floats(-1e3, 1e3, allow_nan=False))), min_size=1, max_size=60),
-    st.sampled_from([2, 3, 8]),
+    st.lists(st.tuples(st.integers(0, 2), st.one_of(st.none(), st.integers(-40, 40))), min_size=1, max_size=60),
+    st.sampled_from([1, 3, 1024]),
 )
-def test_matches_median_on_small_groups(spark, rows, buckets):
-    df = spark.createDataFrame([(g, None if v is None else float(v)) for g, v in rows], "g int, v double")
-    got = exact_median(df, ["g"], "v", "m", buckets=buckets, accuracy=20)
-    expected = df.groupBy("g").agg(F.median("v").alias("m")).where(F.col("m").isNotNull())
-    assert_same_rows(got, expected, rel=0.0, abs_=0.0)
+def test_matches_median(spark, rows, width):
+    df = spark.createDataFrame([(g, v, 1) for g, v in rows], "g int, v long, w long")
+    expected = {r["g"]: r["m"] for r in df.groupBy("g").agg(F.median("v").alias("m")).collect() if r["m"] is not None}
+    assert medians(df, width) == expected
 
 
 def test_hot_group_with_many_duplicates(spark):
-    # One group holds most rows, with a long run of equal middle values.
-    rows = [("hot", float(i % 7)) for i in range(5000)] + [("hot", 3.0)] * 2000 + [("cold", 1.0), ("cold", 4.0)]
-    df = spark.createDataFrame(rows, "g string, v double").repartition(9)
-    got = {r["g"]: r["m"] for r in exact_median(df, ["g"], "v", "m", buckets=4).collect()}
-    expected = {r["g"]: r["m"] for r in df.groupBy("g").agg(F.median("v").alias("m")).collect()}
-    assert got == expected
-
-
-def test_speed_summary_methods_agree(spark):
-    from bandscope.operators.spatial import points_in_regions
-    from bandscope.operators.speed import speed_summary
-
-    base = data_dir("sf0.01")
-    matched = points_in_regions(read_table(spark, base, "tiles"), read_table(spark, base, "boundaries"))
-    assert_same_rows(speed_summary(matched, "split"), speed_summary(matched, "map"), rel=0.0, abs_=0.0)
+    rows = [("hot", i % 7, 1) for i in range(5000)] + [("hot", 3, 1)] * 2000 + [("cold", 1, 1), ("cold", 4, 1)]
+    assert medians(spark.createDataFrame(rows, "g string, v long, w long").repartition(9), 2) == {"hot": 3, "cold": 2.5}
+
+
+def test_speed_summary_by_hand(spark):
+    columns = "state_usps string, type string, year int, quarter int, tests long, avg_d_kbps long, avg_u_kbps long, avg_lat_ms long"
+    rows = [("AR", "fixed", 2026, 1, 5, 1000, 100, 9), ("AR", "fixed", 2026, 1, 7, 4000, 300, 20), ("KS", "fixed", 2026, 1, 1, 50000, None, 3)]
+    found = sorted(tuple(r) for r in speed_summary(spark.createDataFrame(rows, columns)).collect())
+    assert found == [
+        ("AR", "fixed", 2026, 1, 2, 12, 2.5, 0.2, 14.5),
+        ("KS", "fixed", 2026, 1, 1, 1, 50.0, None, 3.0),
+    ]
