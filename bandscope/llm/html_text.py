@@ -18,7 +18,6 @@ from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 #: Blocks with fewer characters are too short to decide by themselves.
 SHORT = 70
