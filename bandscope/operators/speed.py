@@ -64,12 +64,11 @@ def select_quarters(wanted: Sequence[tuple[str, int, int]], type_col: str = "typ
     return cond
 
 
-def speed_summary(matched: DataFrame) -> DataFrame:
-    """Per (state, network type, year, quarter): tiles, tests and exact medians.
+def speed_summary(matched: DataFrame, keys: Sequence[str] = ("state_usps", "network_type", "year", "quarter")) -> DataFrame:
+    """Per (state, network type, year, quarter), or other ``keys``: tiles, tests and exact medians.
 
     Medians are not weighted by tests; kbps become Mbps by / 1000.
     """
-    keys = ["state_usps", "network_type", "year", "quarter"]
     scales = {"avg_d_kbps": ("median_down_mbps", 1000.0), "avg_u_kbps": ("median_up_mbps", 1000.0)}
     scales["avg_lat_ms"] = ("median_latency_ms", 1.0)
     middle = middle_values(matched.withColumnRenamed("type", "network_type"), keys, list(scales), "tests")

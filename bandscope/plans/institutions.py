@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bandscope.operators import institutions as ops
+from bandscope.operators.coverage import meets_standard
+from bandscope.operators.nearest import nearest_site
+from bandscope.plans.speed import AS_OF, LOOKBACK
 from bandscope.sinks.tables import output_root, publish
 from bandscope.sources.tables import read_table
+from bandscope.sources.tiles import latest_tile_quarters, scan_tiles
 
 
 def institution_points_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -44,6 +48,29 @@ def institution_points_job(spark: SparkSession, base_dir: str, out_dir: str | No
     return points
 
 
+def institution_speed_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the nearest measured fixed-network speed of every mapped institution."""
+    measures = ["quadkey", "avg_d_kbps", "avg_u_kbps", "avg_lat_ms"]
+    latest = [q for q in latest_tile_quarters(spark, base_dir, AS_OF, LOOKBACK) if q[0] == "fixed"]
+    tiles = scan_tiles(spark, base_dir, latest, ["tile_x", "tile_y", *measures], check=False)
+    places = read_table(spark, base_dir, "institutions").where(
+        ops.mappable() & ~F.isnan("latitude") & ~F.isnan("longitude")
+    )
+    sites = tiles.withColumnsRenamed({"tile_y": "latitude", "tile_x": "longitude"})
+    speeds = nearest_site(places, sites, measures).select(
+        "cai_id",
+        "state",
+        "type",
+        "quadkey",
+        "distance_km",
+        (F.col("avg_d_kbps") / 1000).alias("down_mbps"),
+        (F.col("avg_u_kbps") / 1000).alias("up_mbps"),
+        F.col("avg_lat_ms").alias("latency_ms"),
+    )
+    speeds = speeds.withColumn("meets_standard", meets_standard("down_mbps", "up_mbps"))
+    return publish(speeds, f"{output_root(spark, out_dir, base_dir)}/institution_speed")
+
+
 def institution_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Usable, mapped and rejected totals, counts by type, territories and states."""
     return ops.point_summary(read_table(spark, base_dir, "institutions"))

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from bandscope.functions.codes import INSTITUTION_TYPE_LABELS
-from bandscope.plans.sql_parts import case, rnd
+from bandscope.plans.speed_sql import LATEST_TILES_SQL
+from bandscope.plans.sql_parts import case, is_nan, rnd
 
 USABLE = "latitude IS NOT NULL AND longitude IS NOT NULL AND type IS NOT NULL AND NOT (latitude = 0 AND longitude = 0)"
 MAPPED = f"{USABLE} AND state NOT IN ('AS', 'GU')"
@@ -29,3 +30,17 @@ SELECT CAST(floor(latitude / 0.5) AS INTEGER) AS lat_cell, CAST(floor(longitude
        type, CAST(count(*) AS BIGINT) AS institutions
 FROM institutions WHERE {MAPPED} GROUP BY 1, 2, 3
 """
+
+INSTITUTION_SPEED_SQL = f"""
+SELECT cai_id, state, type, quadkey, distance_km, avg_d_kbps / 1000 AS down_mbps, avg_u_kbps / 1000 AS up_mbps,
+       avg_lat_ms AS latency_ms, avg_d_kbps >= 100000 AND avg_u_kbps >= 20000 AS meets_standard
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY cai_id ORDER BY distance_km, quadkey, avg_d_kbps, avg_u_kbps, avg_lat_ms) AS place
+  FROM (SELECT i.cai_id, i.state, i.type, t.quadkey, t.avg_d_kbps, t.avg_u_kbps, t.avg_lat_ms,
+               2 * 6371 * asin(least(1, sqrt(pow(sin(radians(t.tile_y - i.latitude) / 2), 2)
+                 + cos(radians(i.latitude)) * cos(radians(t.tile_y)) * pow(sin(radians(t.tile_x - i.longitude) / 2), 2)))) AS distance_km
+        FROM institutions i, ({LATEST_TILES_SQL}) t
+        WHERE t.type = 'fixed' AND {USABLE.replace('type', 'i.type')} AND i.state NOT IN ('AS', 'GU')
+          AND NOT {is_nan('latitude')} AND NOT {is_nan('longitude')}))
+WHERE place = 1
+"""

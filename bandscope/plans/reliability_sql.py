@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from bandscope.operators.reliability import LOSS_UNIX, LOSS_WINDOWS, METRICS, REPLY_TIME
+from bandscope.plans.speed_sql import LATEST_STATE_TILES_SQL
 from bandscope.plans.sql_parts import rnd
 
 _LATENCY_AVG = f"CASE WHEN n > 0 THEN {rnd('list_avg(times)', 2)} END"
@@ -48,3 +49,16 @@ SELECT label, {_STATS}, CAST(count(*) AS BIGINT) AS sample_count,
        {rnd('min(ts)', 2)} AS first_sample_ts, {rnd('max(ts)', 2)} AS last_sample_ts
 FROM ({SAMPLES_SQL}) s GROUP BY label
 """
+
+MARKET_OVERLAY_SQL = f"""
+WITH own AS (SELECT label, download_mbps_median AS d, upload_mbps_median AS u, latency_avg_ms_median AS l
+             FROM ({RELIABILITY_SUMMARY_SQL}) r),
+t AS (SELECT DISTINCT * EXCLUDE (state_usps) FROM ({LATEST_STATE_TILES_SQL}) m)
+SELECT label, type AS network_type, d AS personal_down_mbps, u AS personal_up_mbps, l AS personal_latency_ms,
+       median(avg_d_kbps / 1000) AS market_down_mbps, median(avg_u_kbps / 1000) AS market_up_mbps,
+       median(CAST(avg_lat_ms AS DOUBLE)) AS market_latency_ms,
+       CASE WHEN d IS NOT NULL THEN 100.0 * count(*) FILTER (WHERE avg_d_kbps / 1000 < d) / count(*) END AS down_ahead_pct,
+       CASE WHEN u IS NOT NULL THEN 100.0 * count(*) FILTER (WHERE avg_u_kbps / 1000 < u) / count(*) END AS up_ahead_pct,
+       CASE WHEN l IS NOT NULL THEN 100.0 * count(*) FILTER (WHERE avg_lat_ms > l) / count(*) END AS latency_ahead_pct
+FROM own, t GROUP BY label, type, d, u, l
+"""

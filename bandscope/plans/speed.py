@@ -36,6 +36,12 @@ def latest_speed(spark: SparkSession, base_dir: str, as_of: tuple[int, int] = AS
     return ops.speed_summary(matched)
 
 
+def market_tests(spark: SparkSession, base_dir: str, wanted: Sequence[tuple[str, int, int]]) -> DataFrame:
+    """Tiles of the ``wanted`` (type, year, quarter) in any state, each once even where shapes overlap."""
+    tiles = scan_tiles(spark, base_dir, wanted, ["quadkey", "devices", *TILE_COLUMNS], check=False)
+    return points_in_regions(tiles, state_regions(spark, base_dir)).drop("state_usps").distinct()
+
+
 def trend(spark: SparkSession, base_dir: str, periods: Sequence[tuple[int, int]] | None = None) -> DataFrame:
     """Per (state, network, year, quarter) medians over every quarter, or ``periods`` only, with the change."""
     tiles = read_table(spark, base_dir, "tiles").select(*TILE_COLUMNS)

@@ -74,13 +74,13 @@ SELECT state_usps, type AS network_type, year, quarter, CAST(count(*) AS BIGINT)
 FROM ({matched}) m GROUP BY state_usps, type, year, quarter
 """
 
-REGIONAL_SPEED_SQL = _SUMMARY.format(
-    matched=_MATCH.format(
-        tiles=f"(SELECT tiles.* FROM tiles JOIN ({LATEST_TILE_QUARTER_SQL}) l "
-        "ON tiles.type = l.type AND tiles.year = l.year AND tiles.quarter = l.quarter)",
-        parts=_STATE_PARTS,
-    )
+LATEST_TILES_SQL = (
+    f"SELECT tiles.* FROM tiles JOIN ({LATEST_TILE_QUARTER_SQL}) l "
+    "ON tiles.type = l.type AND tiles.year = l.year AND tiles.quarter = l.quarter"
 )
+LATEST_STATE_TILES_SQL = _MATCH.format(tiles=f"({LATEST_TILES_SQL})", parts=_STATE_PARTS)
+
+REGIONAL_SPEED_SQL = _SUMMARY.format(matched=LATEST_STATE_TILES_SQL)
 
 SPEED_TREND_SQL = f"""
 SELECT *, {rnd(div('median_down_mbps - prev_median_down_mbps', 'prev_median_down_mbps') + ' * 100.0', 1)}

@@ -9,6 +9,8 @@ from __future__ import annotations
 import pytest
 
 from bandscope.plans import (
+    coverage,
+    coverage_sql,
     exclusions,
     exclusions_sql,
     income,
@@ -60,6 +62,11 @@ CASES = {
     "award_per_location_spread": (subsidy.award_per_location_spread, subsidy_sql.AWARD_PER_LOCATION_SPREAD_SQL),
     "award_source_profile": (subsidy.award_source_profile, subsidy_sql.AWARD_SOURCE_PROFILE_SQL),
     "reconciliation_profile": (subsidy.reconciliation_profile, subsidy_sql.RECONCILIATION_PROFILE_SQL),
+    "coverage_gap_job": (coverage.coverage_gap_job, coverage_sql.COVERAGE_GAP_SQL),
+    "funded_overlap_job": (coverage.funded_overlap_job, coverage_sql.FUNDED_OVERLAP_SQL),
+    "top_provider_job": (coverage.top_provider_job, coverage_sql.TOP_PROVIDER_SQL),
+    "institution_speed_job": (institutions.institution_speed_job, institutions_sql.INSTITUTION_SPEED_SQL),
+    "market_overlay_job": (reliability.market_overlay_job, reliability_sql.MARKET_OVERLAY_SQL),
     "income_year_profile": (income.income_year_profile, income_sql.INCOME_YEAR_PROFILE_SQL),
     "exclusion_summary_job": (exclusions.exclusion_summary_job, exclusions_sql.EXCLUSIONS_BY_STATE_SQL),
     "exclusions_overall": (exclusions.exclusions_overall, exclusions_sql.EXCLUSIONS_OVERALL_SQL),
@@ -101,6 +108,7 @@ CASES = {
 }
 
 WRITES = {
+    "coverage_gap_job", "funded_overlap_job", "top_provider_job", "institution_speed_job", "market_overlay_job",
     "offer_ingest", "availability_summary_job", "cost_comparison_job", "funding_allocation_job",
     "provisional_awards_job", "award_comparison_job", "funding_reconciliation_job", "exclusion_summary_job",
     "institution_points_job", "state_income_job", "affordability_job", "regional_speed_job", "speed_trend_job",
