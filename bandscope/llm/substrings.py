@@ -205,7 +205,12 @@ def remove_repeats(
     )
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Anchors of each text; a window run's start, length, offset and text version share one number."""
+        """Anchors of each text; a window run's start, length, offset and text version share one number.
+
+        Runs whose anchor repeats among the texts at hand are known to be shared:
+        their number is inverted, and all but the first get a key of their own, so
+        that no task has to gather the runs of a very common anchor.
+        """
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
                 columns = [[np.zeros(0, np.int64)] for _ in range(3)]
@@ -214,12 +219,18 @@ def remove_repeats(
                         columns[0].append(anchor)
                         columns[1].append(np.full(len(anchor), document))
                         columns[2].append(first << 33 | count << 26 | to_anchor << 19 | version)
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], ["anchor", "document", "run"])
+                anchor, document, run = (np.concatenate(c) for c in columns)
+                _, first, which, times = np.unique(anchor, return_index=True, return_inverse=True, return_counts=True)
+                later = first[which] != np.arange(len(anchor))
+                anchor[later] ^= (document[later] * 0x9E3779B97F4A7C1 ^ run[later]) * 0x2545F4914F6CDD1D
+                run = np.where(times[which] > 1, ~run, run)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (anchor, document, run)], ["anchor", "document", "run"])
 
     named = texts.select("document", "version", "text").mapInArrow(name, "anchor long, document long, run long")
     shared = (
         named.withColumn("times", F.count("*").over(Window.partitionBy("anchor")))
-        .where("times > 1")
+        .where("times > 1 or run < 0")
+        .withColumn("run", F.greatest("run", F.bitwise_not("run")))
         .groupBy("document", (F.col("run").bitwiseAND(F.lit((1 << 19) - 1))).alias("version"))
         .agg(F.collect_set("run").alias("runs"))
     )
