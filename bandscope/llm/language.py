@@ -128,11 +128,15 @@ def fit(
     An n-gram ranks by how many of a language's texts hold it.  Rows without an
     id, a text or a language are left out.
     """
-    drawn = Window.partitionBy("_lang").orderBy(F.xxhash64("_drawn_id"), "_drawn_id")
     labelled = F.col(lang_col).isNotNull() & F.col(id_col).isNotNull() & F.col(text_col).isNotNull()
+    ids = docs.where(labelled).select(F.col(id_col).alias("_drawn_id"), F.col(lang_col).alias("_lang"))
+    # The lowest hashes are drawn.  Only ids with a hash in twice the wanted share of the
+    # range are ranked, so that a language's ids never meet in one task.
+    share = ids.groupBy("_lang").agg((F.lit(2.0 * most_texts) / F.count("*")).alias("_share"))
+    drawn = Window.partitionBy("_lang").orderBy(F.xxhash64("_drawn_id"), "_drawn_id")
     chosen = (
-        docs.where(labelled)
-        .select(F.col(id_col).alias("_drawn_id"), F.col(lang_col).alias("_lang"))
+        ids.join(F.broadcast(share), ["_lang"])
+        .where(F.xxhash64("_drawn_id") / 2.0**64 + 0.5 <= F.col("_share"))
         .withColumn("_place", F.row_number().over(drawn))
         .where(F.col("_place") <= most_texts)
         .select("_drawn_id", "_lang")
