@@ -6,6 +6,9 @@ over a large corpus fits nowhere, so equal strings are first brought together:
 every window of ``length`` bytes is named by its smallest-hashed 32-byte
 substring, its anchor.  Equal windows have equal anchors, so windows whose
 anchor occurs once are unique, and the others meet in one task by anchor.
+Substrings that a sample of the corpus shows to be very common, such as those of
+a licence line, come last in the choice: windows around such a line are named by
+what they have besides it, which spreads them over many tasks.
 
 Each task then builds suffix arrays over the surroundings of its anchors with
 linear grouping construction.  Suffixes are grouped by their Lyndon prefix; the
@@ -34,6 +37,14 @@ LETTER = 8
 BATCH_BYTES = 4_000_000
 #: Window starts of a text looked at together.
 STRETCH = 1 << 20
+#: One in so many pieces of text is searched for common substrings.
+SAMPLED = 256
+#: Characters in such a piece.
+PIECE = 1 << 14
+#: Times that a common substring occurs in the sample, at least.
+COMMON = 16
+#: Entries of the table that looks up common substrings by hash; a power of two.
+TABLE = 1 << 22
 
 
 def suffix_array(text: Sequence[int]) -> list[int]:
@@ -100,20 +111,39 @@ def suffix_array(text: Sequence[int]) -> list[int]:
     return [i - 1 for i in order[1:]]
 
 
-def anchors(text: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def substring_hashes(data: np.ndarray) -> np.ndarray:
+    """Hash of the ``ANCHOR`` bytes from each position on."""
+    hashes, step = data.astype(np.uint64), 1
+    while step < ANCHOR:
+        hashes = hashes[:-step] * np.uint64(0x9E3779B97F4A7C15 + 2 * step) + hashes[step:]
+        hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
+        step *= 2
+    return hashes ^ (hashes >> np.uint64(32))
+
+
+def common_table(hashes: np.ndarray) -> np.ndarray | None:
+    """The top bit at the place of each common hash; None without any."""
+    if not len(hashes):
+        return None
+    table = np.zeros(TABLE, np.uint64)
+    table[hashes.view(np.uint64) & np.uint64(TABLE - 1)] = np.uint64(1 << 63)
+    return table
+
+
+def anchors(
+    text: bytes, length: int, common: np.ndarray | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """The windows of a text by anchor: anchor hash, first window start, number of starts, bytes to the anchor.
 
-    Of equally small hashes in a window the leftmost is its anchor.
+    Of equally small hashes in a window the leftmost is its anchor.  Hashes in
+    the ``common`` table count as larger than all others.
     """
     for begin in range(0, len(text) - length + 1, STRETCH):
-        hashes = np.frombuffer(text, np.uint8, min(len(text) - begin, STRETCH + length - 1), begin).astype(np.uint64)
-        step = 1
-        while step < ANCHOR:
-            hashes = hashes[:-step] * np.uint64(0x9E3779B97F4A7C15 + 2 * step) + hashes[step:]
-            hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
-            step *= 2
-        hashes ^= hashes >> np.uint64(32)
-        smallest = (hashes & ~np.uint64(2 * STRETCH - 1)) | np.arange(len(hashes), dtype=np.uint64)
+        hashes = substring_hashes(np.frombuffer(text, np.uint8, min(len(text) - begin, STRETCH + length - 1), begin))
+        smallest = hashes >> np.uint64(1)
+        if common is not None:
+            smallest |= common[hashes & np.uint64(TABLE - 1)]
+        smallest = (smallest & ~np.uint64(2 * STRETCH - 1)) | np.arange(len(hashes), dtype=np.uint64)
         width, span = length - ANCHOR + 1, 1
         while span < width:
             step = min(span, width - span)
@@ -180,6 +210,26 @@ def _version(text: Column) -> Column:
     return F.xxhash64(text).bitwiseAND(F.lit((1 << 19) - 1))
 
 
+def common_substrings(texts: DataFrame) -> np.ndarray:
+    """Hashes of the 32-byte strings that occur often in a sample of ``texts`` (``document``, ``version``, ``text``)."""
+    pieces = F.filter(
+        F.sequence(F.lit(0), F.floor(F.char_length("text") / PIECE).cast("int")),
+        lambda i: F.pmod(F.xxhash64("document", "version", i), F.lit(SAMPLED)) == 0,
+    )
+    sample = texts.select(F.explode(F.transform(pieces, lambda i: F.substring("text", i * PIECE + 1, F.lit(PIECE)))))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
+                data = [np.frombuffer(t.encode("utf-8", "surrogatepass"), np.uint8) for t in part.column(0).to_pylist()]
+                hashes = [substring_hashes(d) for d in data if len(d) >= ANCHOR]
+                distinct, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(times)], ["hash", "times"])
+
+    often = sample.mapInArrow(count, "hash long, times long").groupBy("hash").agg(F.sum("times").alias("times"))
+    return often.where(F.col("times") >= COMMON).select("hash").toArrow().column(0).to_numpy()
+
+
 def remove_repeats(
     docs: DataFrame, *, length: int = 100, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -196,7 +246,10 @@ def remove_repeats(
       id and text are one document and get the same result.
     * An empty table gives an empty result.  Other columns are not read.
     * A task holds the distinct surroundings of one 32-byte string together;
-      equal surroundings are passed over as they stream by.
+      equal surroundings are passed over as they stream by.  Very common strings
+      bring together only windows that consist of such strings throughout.
+    * The texts are read once when called, to sample them for common strings;
+      the sample has no influence on the result.
     """
     if not 2 * ANCHOR <= length < ANCHOR + 127:
         raise ValueError(f"length must be from {2 * ANCHOR} to {ANCHOR + 126}")
@@ -204,6 +257,8 @@ def remove_repeats(
         {"document": F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))), "version": _version(F.col("text"))}
     )
 
+    often = common_substrings(texts)
+
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Anchors of each text; a window run's start, length, offset and text version share one number.
 
@@ -211,11 +266,12 @@ def remove_repeats(
         their number is inverted, and all but the first get a key of their own, so
         that no task has to gather the runs of a very common anchor.
         """
+        common = common_table(often)
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
                 columns = [[np.zeros(0, np.int64)] for _ in range(3)]
                 for document, version, text in zip(*(part.column(i).to_pylist() for i in range(3))):
-                    for anchor, first, count, to_anchor in anchors(text.encode("utf-8", "surrogatepass"), length):
+                    for anchor, first, count, to_anchor in anchors(text.encode("utf-8", "surrogatepass"), length, common):
                         columns[0].append(anchor)
                         columns[1].append(np.full(len(anchor), document))
                         columns[2].append(first << 33 | count << 26 | to_anchor << 19 | version)

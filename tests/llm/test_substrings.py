@@ -1,7 +1,10 @@
 import random
+from collections import Counter
 
+import numpy as np
 import pytest
 
+from bandscope.llm import substrings
 from bandscope.llm.substrings import remove_repeats, suffix_array
 
 
@@ -42,6 +45,26 @@ def test_matches_the_definition(make_docs, length):
     assert {r.doc_id: (r.n_bytes, len(r.removed), bytes(r.kept)) for r in found} == by_definition(rows, length)
 
 
+def test_a_common_line_is_spread_over_anchors(make_docs, monkeypatch):
+    random.seed(3)
+    line = "Licensed to all readers under the terms of the owner."
+    sides = [["".join(random.choices("abcdefgh ", k=120)) for _ in range(2)] for _ in range(400)]
+    rows = [(i, a + line + b) for i, (a, b) in enumerate(sides)] + [(400, sides[7][0] + line + sides[8][1])]
+    monkeypatch.setattr(substrings, "SAMPLED", 1)
+    found = []
+    search = substrings.common_substrings
+    monkeypatch.setattr(substrings, "common_substrings", lambda texts: found.append(search(texts)) or found[0])
+    result = {r.doc_id: (r.n_bytes, len(r.removed), bytes(r.kept)) for r in remove_repeats(make_docs(rows)).collect()}
+    assert result == by_definition(rows, 100)
+
+    def largest(common):
+        named = Counter(a for _, t in rows for found in substrings.anchors(t.encode(), 100, common) for a in found[0].tolist())
+        return max(named.values())
+
+    assert len(found[0]) >= len(line) - substrings.ANCHOR + 1
+    assert largest(None) > 300 and largest(substrings.common_table(np.array(found[0]))) < 2 * substrings.COMMON
+
+
 def test_odd_rows(make_docs, odd_rows):
     twice = "A passage that is longer than one hundred bytes and that stands in two rows of the same table, twice over."
     found = remove_repeats(make_docs([*odd_rows, (8, twice), (8, twice), (9, twice)])).collect()
