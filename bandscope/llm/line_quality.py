@@ -24,6 +24,10 @@ MOST_LOST = 0.5
 MOST_SYMBOLS = 0.1
 #: Words that a line without any punctuation may have and still be a heading.
 HEADING_WORDS = 12
+#: Share of a line's words that may have stacked marks ("!!"), once more than two have.
+MOST_STACKED = 0.25
+#: So many lines in a row, each of a few words and without a sentence end, are a menu.
+MENU_LINES, MENU_WORDS = 4, 5
 #: Phrases of page furniture, in lower case.
 BOILERPLATE = (
     "all rights reserved",
@@ -41,6 +45,8 @@ find_words = re.compile(WORD).findall
 find_symbols = re.compile(r"[#*$%&|<>]").findall
 ends_sentence = re.compile(r"[.!?…:;。！？][\"'”’»)\]*#$%&]*\s*$").search
 has_punctuation = re.compile(r"[.,;:!?…。，！？]").search
+#: Marks in a row, but not an ellipsis or the dot of an abbreviation before another mark.
+find_stacked = re.compile(r"[,;:!?，！？][.,;:!?…。，！？]+").findall
 is_boilerplate = re.compile("|".join(map(re.escape, BOILERPLATE))).search
 separators = re.compile(r"\s[|»›·•>]\s").findall
 
@@ -63,7 +69,9 @@ def line_fails(line: str, words: list[str]) -> bool:
         return True
     if len(find_symbols(line)) > MOST_SYMBOLS * sum(map(len, words)) or is_boilerplate(line.lower()):
         return True
-    return len(words) > HEADING_WORDS and not ends_sentence(line) and not has_punctuation(line)
+    if len(find_stacked(line)) > max(2, MOST_STACKED * len(words)):
+        return True
+    return len(words) > HEADING_WORDS and not has_punctuation(line)
 
 
 def repeated_words(words: list[str], window: int = 5) -> int:
@@ -91,6 +99,7 @@ def measure(text: str | None) -> Figures:
     """All figures of one text; null has no words."""
     words, seen = [], set()
     word_chars = duplicates = kept = 0
+    run = held = 0  # short lines without a sentence end up to here, and what they added to kept
     for line in (text or "").split("\n"):
         line_words = find_words(line)
         if not line_words:
@@ -99,7 +108,14 @@ def measure(text: str | None) -> Figures:
         duplicates += line in seen
         seen.add(line)
         word_chars += chars
-        kept += 0 if line_fails(line, line_words) else chars
+        good = 0 if line_fails(line, line_words) else chars
+        kept += good
+        if len(line_words) <= MENU_WORDS and not ends_sentence(line):
+            run, held = run + 1, held + good
+            if run >= MENU_LINES:
+                kept, held = kept - held, 0
+        else:
+            run = held = 0
         words += line_words
     return Figures(len(words), word_chars, len(find_symbols(text or "")), duplicates, repeated_words(words), kept)
 

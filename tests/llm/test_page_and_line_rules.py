@@ -76,6 +76,18 @@ def test_figures_of_a_text():
     assert found.word_chars == len(re.sub(r"[\x20\x09-\x0D]", "", "One two.One two.A|b <c>\u00a0d"))
 
 
+def test_use_of_punctuation(make_docs):
+    # Made-up junk: shouted words, and a menu without separators.
+    shouted = " ".join(f"WORD{i}!!" for i in range(40))
+    menu = "\n".join(f"Item {i}\nMore of {i * 7}" for i in range(20))
+    speech = "\n".join(f'"What?! You saw {i} of them..." said the guard, etc., and ran to gate {i * 7}.' for i in range(9))
+    headed = "\n".join(f"Part {i}\nAbout gate {i}\nThe guard of gate {i} saw {i * 7} people pass on day {i * 3}." for i in range(9))
+    found = {r.doc_id: (r.base_failed, r.kept) for r in judge(make_docs([(1, shouted), (2, menu)])).collect()}
+    assert found == {1: (False, False), 2: (False, False)}
+    for clean in (speech, headed):
+        assert measure(clean).kept_chars == measure(clean).word_chars
+
+
 def test_lines_decide_documents(make_docs, odd_rows):
     menu = "\n".join("Home | News | Sport | Contact" for _ in range(3)) + "\nEnds here with one sentence, really."
     rows = [(10, PROSE + "And a last sentence that differs."), (11, "News | Sport | Weather | Travel | Money | Food\nShort end."), (12, menu)]
