@@ -12,7 +12,8 @@ bad ones.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -57,6 +58,10 @@ FURNITURE = re.compile(
     sidebar|social|sponsor\w*|subscribe|widget)($|[\s_-])""",
     re.IGNORECASE | re.VERBOSE,
 )
+#: Names that say how a page is laid out around an element, not what the element is.
+LAYOUT = re.compile(
+    r"(?:(?<=[\s_-])|^)(?:(?:has|no|with|without)[_-]\S*|(?:left|right)[_-]sidebar(?!\S))", re.IGNORECASE
+)
 #: Elements that a page may leave open and the next block closes.
 OFTEN_OPEN = frozenset("dd dt li p td th tr".split())
 
@@ -68,11 +73,45 @@ class Block:
     in_article: bool
 
 
+class HolderReader(HTMLParser):
+    """Finds the elements around each ``wanted`` element, by the position of their start tags."""
+
+    def __init__(self, wanted: set[str]) -> None:
+        super().__init__(convert_charrefs=True)
+        self.wanted = wanted
+        self.open: list[tuple[str, tuple[int, int]]] = []
+        self.times: Counter[str] = Counter()
+        self.holders: set[tuple[int, int]] = set()
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in self.wanted:
+            for _, position in reversed(self.open):
+                if position in self.holders:
+                    break
+                self.holders.add(position)
+        if tag not in VOID:
+            self.open.append((tag, self.getpos()))
+            self.times[tag] += 1
+
+    def handle_endtag(self, tag: str) -> None:
+        closed = "" if self.times[tag] else tag
+        while closed != tag:
+            closed, _ = self.open.pop()
+            self.times[closed] -= 1
+
+
 class BlockReader(HTMLParser):
-    """Collects the blocks of a page in order."""
+    """Collects the blocks of a page in order.
 
-    def __init__(self) -> None:
+    Elements at the positions ``holders`` are read whatever their names say.
+    """
+
+    def __init__(self, holders: Collection[tuple[int, int]] = ()) -> None:
         super().__init__(convert_charrefs=True)
+        self.holders = holders
+        self.read: set[str] = set()
+        self.missed: set[str] = set()
+        self.by_name = False
         self.blocks: list[Block] = []
         self.parts: list[str] = []
         self.linked = self.links = self.articles = 0
@@ -87,15 +126,19 @@ class BlockReader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.skipped in OFTEN_OPEN and tag in BLOCKS:
             self.skipped = ""
+        if tag in ("article", "main") and (self.by_name or not self.skipped):
+            (self.missed if self.skipped else self.read).add(tag)
         if self.skipped:
             self.depth += tag == self.skipped
             return
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         page_header = tag == "header" and not self.articles
-        furniture = names and tag not in ("html", "body", "article", "main") and FURNITURE.search(names)
+        furniture = names and tag not in ("html", "body", "article", "main") and FURNITURE.search(LAYOUT.sub("", names))
+        furniture = furniture and self.getpos() not in self.holders
         if tag not in VOID and (tag in LEFT_OUT or page_header or furniture):
             self.end_block()
             self.skipped, self.depth = tag, 1
+            self.by_name = tag not in LEFT_OUT and not page_header
         elif tag in BLOCKS or tag == "header":
             self.end_block()
             self.articles += tag in ("article", "main")
@@ -136,12 +179,32 @@ def first_pass(block: Block) -> bool | None:
 
 
 def main_text(html: str | None) -> str:
-    """The article's blocks joined by empty lines; empty when the page has none."""
+    """The article's blocks joined by empty lines; empty when the page has none.
+
+    An element named like furniture is read after all when it holds the page's
+    ``main`` element, or an ``article`` and the page has no other text or
+    article.  Reader comments and teasers are often ``article`` elements too.
+    """
     reader = BlockReader()
     reader.feed(html or "")
     reader.close()
     reader.end_block()
-    blocks = reader.blocks
+    text = joined_text(reader.blocks)
+    wanted = reader.missed if not text or not reader.read else reader.missed - {"article"}
+    if not wanted:
+        return text
+    around = HolderReader(wanted)
+    around.feed(html or "")
+    around.close()
+    reader = BlockReader(around.holders)
+    reader.feed(html or "")
+    reader.close()
+    reader.end_block()
+    return joined_text(reader.blocks)
+
+
+def joined_text(blocks: list[Block]) -> str:
+    """The good ones among ``blocks``."""
     labels = [first_pass(b) for b in blocks]
 
     def neighbours(order: range) -> list[bool]:

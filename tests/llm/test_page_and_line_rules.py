@@ -27,6 +27,17 @@ def test_blocks_without_an_article_element():
     assert main_text(page) == f"{PROSE.strip()}\n\nBetween\n\n{PROSE.strip()}"
 
 
+def test_wrappers_named_after_furniture():
+    article, prose = f"<article><p>{PROSE}</p></article>", PROSE.strip()
+    for name in ("content has-sidebar", "no-sidebar", "page-with-sidebar", "right-sidebar"):
+        assert main_text(f'<body><div class="{name}"><p>{PROSE}</p></div></body>') == prose
+    assert main_text(f'<div class="menu-layout"><div id="share-area"><h1>Title</h1><main>{PROSE}</main></div></div>') == prose
+    assert main_text(f'<div class="social">{article}</div>') == prose
+    assert main_text(f'<main><div class="social">{article}</div></main>') == prose
+    # Reader comments and real menus stay out.
+    assert main_text(f'{article}<div id="comments">{article}</div><div class="menu-item-has-children">{PROSE}</div>') == prose
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "u", ""), (3, "u", "<p"), (4, "u", "<nav>" * 5000), (None, "u", "<article>x"), (4, "u", "<nav>")]
     found = extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
