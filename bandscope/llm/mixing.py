@@ -115,12 +115,14 @@ def mix(
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
+    content_col: str | None = None,
 ) -> DataFrame:
     """Say how often each document goes into the mix.
 
     Returns one row per input row: ``doc_id``, ``size`` (its words),
     ``source_size``, ``target`` (words wanted from its source), ``copies`` (0
-    to ``most_repeats``) and ``taken`` (``copies`` times ``size``).
+    to ``most_repeats``), ``taken`` (``copies`` times ``size``) and, if given,
+    ``content_col``, which tells apart rows that share an id.
 
     * A null source is a source of its own; a null text has no words, and
       documents without words are never taken.
@@ -128,9 +130,10 @@ def mix(
       splits them, so the counts hold; the same rows give the same mix.
     * An empty table gives an empty result.  Other columns are not read.
     """
+    content = [content_col] if content_col else []
     sized = materialize(
         docs.select(
-            F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), word_count(text_col).alias("size")
+            F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), word_count(text_col).alias("size"), *content
         ).withColumn("draw", F.xxhash64("doc_id", F.lit(seed))),
         "document-sizes",
     ).withColumn("bucket", F.pmod("draw", F.lit(BUCKETS)))
@@ -176,24 +179,32 @@ def mix(
         ),
         "bucket-quotas",
     )
-    order = Window.partitionBy("source", "size", "bucket").orderBy("draw", "doc_id")
+    order = Window.partitionBy("source", "size", "bucket").orderBy("draw", "doc_id", *content)
     return (
         sized.withColumn("place", F.row_number().over(order))
         .join(given, F.expr("source <=> _source and size = _size and bucket = _bucket"))
         .withColumn("copies", (F.col("passes") + (F.col("place") <= F.col("extra")).cast("long")).cast("int"))
-        .select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+        .select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"), *content)
     )
 
 
 def draw_mix(docs: DataFrame, *, id_col: str = "doc_id", **settings) -> DataFrame:
     """``docs`` as the mix has them: each row as often as :func:`mix` takes it.
 
-    Rows that share an id share the largest count among them; rows with a null
-    id can't be matched to a count and are left out.
+    Rows are matched to their counts by id, source and text, so null ids take
+    part.  Rows that share all three share the largest count among them.
     """
-    copies = mix(docs, id_col=id_col, **settings).groupBy("doc_id").agg(F.max("copies").alias("_copies"))
+    content = F.xxhash64(settings.get("source_col", "source"), settings.get("text_col", "text"))
+    keyed = docs.withColumn("_content", content)
+    copies = (
+        mix(keyed, id_col=id_col, content_col="_content", **settings)
+        .where("copies > 0")
+        .groupBy(F.col("doc_id").alias("_mixed_id"), F.col("_content").alias("_mixed_content"))
+        .agg(F.max("copies").alias("_copies"))
+    )
+    same = F.col(id_col).eqNullSafe(F.col("_mixed_id")) & (F.col("_content") == F.col("_mixed_content"))
     return (
-        docs.join(copies.where("_copies > 0").withColumnRenamed("doc_id", "_mixed_id"), F.col(id_col) == F.col("_mixed_id"))
+        keyed.join(copies, same)
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .select(*(docs[c] for c in docs.columns))
+        .select(*(keyed[c] for c in docs.columns))
     )

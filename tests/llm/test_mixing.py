@@ -52,5 +52,14 @@ def test_odd_rows(make_docs, odd_rows):
     assert drawn.columns == docs.columns and drawn.count() > 0
 
 
+def test_rows_without_an_id_are_drawn(make_docs):
+    rows = [(None if i % 2 else i, f"Text {i} " + "word " * (i % 7), None, "ab"[i % 3 == 0]) for i in range(60)]
+    docs = make_docs(rows)
+    wanted = sum(r.taken for r in mix(docs).collect())
+    drawn = draw_mix(docs).collect()
+    assert any(r.doc_id is None for r in drawn)
+    assert sum(len(r.text.split()) for r in drawn) == wanted
+
+
 def test_empty_table(make_docs):
     assert mix(make_docs([])).count() == 0
