@@ -13,6 +13,9 @@ and a text column; other columns are allowed and ignored unless named):
 * ``line_quality``   line-first cleaning and repetition figures
 * ``mixing``         sources mixed to target weights by subset-sum budgets
 * ``substrings``     repeated byte passages from suffix arrays
+* ``divergence``     how far sources differ in their words, from run-length columns
+* ``filter_audit``   how text filters overlap in every order, with exact Shapley values
+* ``chat_format``    chat records of many layouts in one training template
 
 ``queries`` applies each of them to whole input tables.
 

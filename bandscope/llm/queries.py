@@ -7,13 +7,19 @@ yields are summed up in digest columns where they would be bulky.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bandscope.llm import (
+    chat_format,
+    divergence,
     exact_dedup,
+    filter_audit,
     html_text,
     language,
     line_quality,
@@ -120,3 +126,69 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each language's sources differ, pair by pair, and the terms that mark each source."""
+    return divergence.diverge(read(spark, base_dir, "documents"))
+
+
+def filter_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five text filters remove from each source in every order they could run in."""
+    return filter_audit.audit_filters(read(spark, base_dir, "documents"), read(spark, base_dir, "labels"))
+
+
+def chat_digests(*tables: DataFrame) -> DataFrame:
+    """Format the chat records of all tables and sum up what reads back from the formatted text.
+
+    Returns per conversation: ``conv_id``, ``n_turns``, ``turns_sha256`` (role,
+    line feed, text, line feed of each turn), ``loss_chars`` and ``loss_sha256``
+    (all text that is trained on) and ``formatted_chars``.  A conversation's
+    turns come sorted and stream by, so a long one needs no more memory.
+    Null turn numbers come last, and equal ones in the order of their text.
+    """
+    turns = chat_format.canonical_turns(tables[0])
+    for table in tables[1:]:
+        turns = turns.unionByName(chat_format.canonical_turns(table))
+    formatted = chat_format.format_turns(turns)
+    id_type = formatted.schema["conv_id"].dataType.simpleString()
+    digests = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+
+    def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["conv_id", *(c.split()[0] for c in digests.split(", "))]
+        done, conv_id, turns_digest = [], None, None
+
+        def finished(id_type: pa.DataType) -> pa.RecordBatch:
+            columns = list(zip(*done))
+            done.clear()
+            return pa.RecordBatch.from_arrays([pa.array(columns[0], id_type), *map(pa.array, columns[1:])], names)
+
+        def close() -> None:
+            done.append((conv_id, n_turns, turns_digest.hexdigest(), loss_chars, loss_digest.hexdigest(), formatted_chars))
+
+        for batch in batches:
+            for next_id, text, start, length in zip(*(c.to_pylist() for c in batch.columns)):
+                if turns_digest is None or next_id != conv_id:
+                    if turns_digest:
+                        close()
+                    conv_id, turns_digest, loss_digest = next_id, hashlib.sha256(), hashlib.sha256()
+                    n_turns = loss_chars = formatted_chars = 0
+                for role, said in chat_format.read_turns(text):
+                    n_turns += 1
+                    turns_digest.update(f"{role}\n{said}\n".encode())
+                trained_on = chat_format.rearm(text[start : start + length])
+                loss_chars += len(trained_on)
+                loss_digest.update(trained_on.encode())
+                formatted_chars += len(text)
+            if done:
+                yield finished(batch.schema.field(0).type)
+        if turns_digest:
+            close()
+            yield finished(batch.schema.field(0).type)
+
+    return (
+        formatted.repartition("conv_id")
+        .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "part", "formatted")
+        .select("conv_id", "formatted", "loss_start", "loss_length")
+        .mapInArrow(read_back, f"conv_id {id_type}, {digests}")
+    )
