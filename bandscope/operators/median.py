@@ -1,68 +1,70 @@
-"""Exact medians of whole numbers that split large groups over tasks.
+"""Exact medians of whole numbers that move counts, not values.
 
 ``median`` merges one value-to-count map per group, so a group that holds a
-large share of a large table ends in one task's memory.  Here equal values are
-counted first, which spreads a group over tasks by value, then gathered by value
-range; running totals over the ranges say which of them holds a group's middle,
-and only that range is searched.  The input is read once.
+large share of a large table ends in one task's memory.  Here two passes select
+the middle by rank.  The first counts rows per value range, a few numbers per
+group; running totals over the ranges tell which of them holds the middle.  The
+second reads that range alone and counts its values.  No list of values is built
+or shuffled, however large a group is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from bandscope.sinks.tables import publish, scratch_path
 
-def _value_at(rank: Column) -> Column:
-    """The value with this rank in its group, from the range's values and their counts."""
-
-    def step(found: Column, v: Column) -> Column:
-        seen = found["seen"] + v["n"]
-        value = F.when(found["value"].isNull() & (seen >= rank), v["value"]).otherwise(found["value"])
-        return F.struct(seen.alias("seen"), value.alias("value"))
+#: Rows per value range, with those before it and in the whole group.
+_RANGES = """
+SELECT *, sum(_rows) OVER (up_to) - _rows AS _before, (sum(_rows) OVER (whole) + 1) div 2 AS _low,
+       (sum(_rows) OVER (whole) + 2) div 2 AS _high
+FROM (SELECT {keys}, metric, value div {width} AS range, count(*) AS n, sum({total}) AS {total}, count(value) AS _rows
+      FROM (SELECT {keys}, {total}, inline(array({values})) FROM {{df}})
+      GROUP BY {keys}, metric, range)
+WINDOW whole AS (PARTITION BY {keys}, metric), up_to AS (PARTITION BY {keys}, metric ORDER BY range)
+"""
 
-    start = F.struct(F.col("_before").alias("seen"), F.lit(None).cast("long").alias("value"))
-    held = (F.col("_before") < rank) & (F.col("_before") + F.col("_rows") >= rank)
-    return F.when(held, F.aggregate(F.array_sort("_values"), start, step, lambda found: found["value"]))
+#: The values at the two middle ranks, from the ranges that hold them, beside the totals.
+_MIDDLE = """
+WITH middle AS (SELECT * FROM {{ranges}} WHERE _rows > 0 AND _before < _high AND _before + _rows >= _low),
+counted AS (
+    SELECT {v_keys}, v.metric, v.value, m.range, m._before, m._low, m._high, count(*) AS _rows
+    FROM (SELECT {keys}, inline(array({values})) FROM {{df}}) v
+    JOIN middle m ON v.metric = m.metric AND v.value div {width} = m.range AND {same}
+    GROUP BY ALL),
+placed AS (
+    SELECT {keys}, metric, value, _low, _high, _rows,
+           _before + sum(_rows) OVER (PARTITION BY {keys}, metric, range ORDER BY value) AS _up_to
+    FROM counted),
+found AS (
+    SELECT {keys}, metric, if(_up_to - _rows < _low AND _up_to >= _low, value, NULL) AS low,
+           if(_up_to - _rows < _high AND _up_to >= _high, value, NULL) AS high, NULL AS n, NULL AS {total}
+    FROM placed
+    UNION ALL SELECT {keys}, NULL, NULL, NULL, n, {total} FROM {{ranges}} WHERE metric = '{first}')
+SELECT {keys}, sum(n) AS rows, sum({total}) AS {total}, {ends} FROM found GROUP BY {keys}
+"""
 
 
-def middle_values(df: DataFrame, keys: Sequence[str], columns: Sequence[str], total: str, width: int = 1024) -> DataFrame:
+def middle_values(df: DataFrame, keys: Sequence[str], columns: Sequence[str], total: str, width: int = 32768) -> DataFrame:
     """Per group: ``rows``, the sum of ``total``, and each column's middle values.
 
     The one or two middle values of a column are ``<column>_low`` and
     ``<column>_high``; null values are ignored.  A range has ``width`` values.
+    ``df`` is read twice: pass a stored table rather than a costly plan.
     """
-    each = F.explode(
-        F.array(*(F.struct(F.lit(c).alias("metric"), F.col(c).cast("long").alias("value")) for c in columns))
-    )
-    group = Window.partitionBy(*keys, "metric")
-    before = group.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = (
-        df.select(*keys, total, each.alias("_each"))
-        .groupBy(*keys, "_each.metric", "_each.value")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum(total).alias(total))
-        .groupBy(*keys, "metric", F.floor(F.col("value") / width).alias("range"))
-        .agg(
-            F.sum("n").alias("n"),
-            F.sum(total).alias(total),
-            F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)).alias("_rows"),
-            F.collect_list(F.struct("value", "n")).alias("_values"),
-        )
-        .repartition(*keys)
-        .withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
-        .withColumn("_all", F.sum("_rows").over(group))
-        .withColumn("_low", _value_at(F.expr("(_all + 1) div 2")))
-        .withColumn("_high", _value_at(F.expr("(_all + 2) div 2")))
-    )
-    one = F.col("metric") == columns[0]
-    return ranges.groupBy(*keys).agg(
-        F.sum(F.when(one, F.col("n"))).alias("rows"),
-        F.sum(F.when(one, F.col(total))).alias(total),
-        *(
-            F.max(F.when(F.col("metric") == c, F.col(f"_{end}"))).alias(f"{c}_{end}")
-            for c in columns
-            for end in ("low", "high")
-        ),
-    )
+    spark = df.sparkSession
+    names = {
+        "keys": ", ".join(keys),
+        "v_keys": ", ".join(f"v.{k}" for k in keys),
+        "same": " AND ".join(f"v.{k} <=> m.{k}" for k in keys),
+        "values": ", ".join(f"struct('{c}' AS metric, bigint({c}) AS value)" for c in columns),
+        "ends": ", ".join(f"max({end}) FILTER (WHERE metric = '{c}') AS {c}_{end}" for c in columns for end in ("low", "high")),
+        "first": columns[0],
+        "total": total,
+        "width": width,
+    }
+    # A few counts per group, stored: Spark then knows their size and whether they can be sent to every task.
+    ranges = publish(spark.sql(_RANGES.format(**names), df=df), scratch_path(spark, "value-ranges"))
+    return spark.sql(_MIDDLE.format(**names), df=df, ranges=ranges)

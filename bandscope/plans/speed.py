@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from bandscope.operators import speed as ops
 from bandscope.operators.spatial import points_in_regions
 from bandscope.plans.market import availability_summary
-from bandscope.sinks.tables import output_root, publish
+from bandscope.sinks.tables import output_root, publish, scratch_path
 from bandscope.sources.boundaries import allowed_regions, read_geojson_regions, shapes
 from bandscope.sources.tables import read_table
 from bandscope.sources.tiles import TILE_COLUMNS, latest_tile_quarters, scan_tiles
@@ -27,13 +27,18 @@ def state_regions(spark: SparkSession, base_dir: str) -> DataFrame:
     return allowed_regions(read_table(spark, base_dir, "boundaries"))
 
 
+def summarise_matched(tiles: DataFrame, regions: DataFrame) -> DataFrame:
+    """Speed summary of the tiles in each region; they are matched once and stored, since medians read them twice."""
+    matched = points_in_regions(tiles, regions).drop("tile_x", "tile_y")
+    return ops.speed_summary(publish(matched, scratch_path(tiles.sparkSession, "matched-tiles")))
+
+
 def latest_speed(spark: SparkSession, base_dir: str, as_of: tuple[int, int] = AS_OF, lookback: int = LOOKBACK) -> DataFrame:
     """Per-state speed medians for each network type's latest quarter."""
     wanted = latest_tile_quarters(spark, base_dir, as_of, lookback)
     # The quarters were just found in the data, so they need no presence check.
     tiles = scan_tiles(spark, base_dir, wanted, check=False)
-    matched = points_in_regions(tiles, state_regions(spark, base_dir))
-    return ops.speed_summary(matched)
+    return summarise_matched(tiles, state_regions(spark, base_dir))
 
 
 def market_tests(spark: SparkSession, base_dir: str, wanted: Sequence[tuple[str, int, int]]) -> DataFrame:
@@ -47,8 +52,7 @@ def trend(spark: SparkSession, base_dir: str, periods: Sequence[tuple[int, int]]
     tiles = read_table(spark, base_dir, "tiles").select(*TILE_COLUMNS)
     if periods is not None:
         tiles = tiles.where(reduce(or_, ((F.col("year") == y) & (F.col("quarter") == q) for y, q in periods)))
-    matched = points_in_regions(tiles, state_regions(spark, base_dir))
-    return ops.period_change(ops.speed_summary(matched))
+    return ops.period_change(summarise_matched(tiles, state_regions(spark, base_dir)))
 
 
 # ---------------------------------------------------------------- published jobs

@@ -39,3 +39,10 @@ def test_speed_summary_by_hand(spark):
         ("AR", "fixed", 2026, 1, 2, 12, 2.5, 0.2, 14.5),
         ("KS", "fixed", 2026, 1, 1, 1, 50.0, None, 3.0),
     ]
+
+
+def test_no_lists_of_values_are_shuffled(spark):
+    rows = spark.createDataFrame([("a", 1, 1)], "g string, v long, w long")
+    plan = middle_values(rows, ["g"], ["v"], "w")._jdf.queryExecution().toString()
+    assert "Exchange" in plan
+    assert not any(gathering in plan for gathering in ("collect_list", "collect_set", "percentile", "median"))

@@ -156,3 +156,16 @@ def test_random_shapes_match_exact_brute_force(spark):
         assert got == expected
 
     check()
+
+
+def test_outline_detail_matters_only_near_the_outline(spark):
+    """An outline of many short edges has the same inside cells, whose points meet no edge."""
+    from bandscope.operators.spatial import region_index
+
+    def inside_cells(steps):
+        along = [i * 8 / steps for i in range(steps)]
+        outline = [*((x, 0) for x in along), *((8, y) for y in along), *((8 - x, 8) for x in along), *((0, 8 - y) for y in along), (0, 0)]
+        index = region_index(spark.createDataFrame([("AA", [[ring(*outline)]])], REGIONS), 1.0)
+        return {(r._band, cell) for r in index.collect() for cell in r._inside}
+
+    assert inside_cells(1) == inside_cells(64) == {(y, x) for y in range(1, 7) for x in range(1, 7)}
