@@ -105,6 +105,11 @@ def weighted_offers(resolved: DataFrame) -> DataFrame:
     )
 
 
+def merge_weighted(weighted: DataFrame) -> DataFrame:
+    """Weighted rows of several row sets as one set."""
+    return weighted.groupBy(*(c for c in weighted.columns if c != "_n")).agg(F.sum("_n").alias("_n"))
+
+
 def summary_from_weighted(weighted: DataFrame) -> DataFrame:
     """The availability summary from weighted rows (see :func:`weighted_offers`)."""
     return weighted.groupBy("state_usps", "technology_label").agg(

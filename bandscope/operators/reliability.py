@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bandscope.functions.exprs import round_half_even
+from bandscope.operators.median import middle_values
 
 METRICS = ["download_mbps", "upload_mbps", "latency_avg_ms", "latency_jitter_ms", "packet_loss_pct"]
 STATS = ["mean", "median", "min", "max", "std"]
@@ -115,6 +116,54 @@ def round_summary(summary: DataFrame) -> DataFrame:
     ).select(*SUMMARY_COLUMNS)
 
 
+def value_counts(samples_df: DataFrame) -> DataFrame:
+    """How often each label measured each value of each metric (null included), and between which times."""
+    each = F.inline(F.array(*(F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in METRICS)))
+    return samples_df.select("label", "ts", each).groupBy("label", "metric", "value").agg(
+        F.count("*").alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    )
+
+
+def merge_value_counts(counts: DataFrame) -> DataFrame:
+    """Value counts of several sample sets as one set."""
+    return counts.groupBy("label", "metric", "value").agg(
+        F.sum("n").alias("n"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
+    )
+
+
+def summary_from_counts(counts: DataFrame) -> DataFrame:
+    """:func:`reliability_summary` from value counts of several sample sets.
+
+    Samples have two decimals, so medians are selected among whole hundredths.
+    ``counts`` is read more than once.
+    """
+    keys = ["label", "metric"]
+    hundredths = counts.select(*keys, F.rint(F.col("value") * 100).cast("long").alias("h"), F.col("n").alias("times"))
+    middle = middle_values(hundredths, keys, ["h"], "times", weight="times")
+    median = 0.5 * (F.col("h_low") / 100) + 0.5 * (F.col("h_high") / 100)
+    total = F.sum(F.when(F.col("value").isNotNull(), F.col("n")))
+    mean = F.sum(F.col("value") * F.col("n")) / total
+    # Squares are summed around 0 in exact hundredths, so close values do not cancel out.
+    whole = F.rint(F.col("value") * 100).cast("decimal(38,0)")
+    first, second = F.sum(whole * F.col("n")), F.sum(whole * whole * F.col("n"))
+    spread = (second * total - first * first).cast("double") / F.nullif(total * (total - 1), F.lit(0))
+    stats = counts.groupBy(*keys).agg(
+        mean.alias("mean"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+        (F.sqrt(spread) / 100).alias("std"),
+        F.sum("n").alias("sample_count"),
+        F.min("first_ts").alias("first_sample_ts"),
+        F.max("last_ts").alias("last_sample_ts"),
+    )
+    parts = stats.unionByName(middle.select(*keys, median.alias("median")), allowMissingColumns=True)
+    figures = {f"{m}_{f}": F.max(F.when(F.col("metric") == m, F.col(f))) for m in METRICS for f in ("mean", "median", "min", "max", "std")}
+    whole_label = ("sample_count", "first_sample_ts", "last_sample_ts")
+    return round_summary(
+        parts.groupBy("label").agg(*(v.alias(k) for k, v in figures.items()), *(F.max(c).alias(c) for c in whole_label))
+    )
+
+
 def reliability_summary(samples_df: DataFrame, median_of=None) -> DataFrame:
     """Per label: mean, median, min, max and sample stddev of each metric, count and time span."""
     return round_summary(samples_df.groupBy("label").agg(*summary_aggregates(median_of)))

@@ -22,7 +22,7 @@ from bandscope.plans.income import income
 from bandscope.plans.market import availability_summary, cost_comparison
 from bandscope.plans.site import state_map_job, state_map_path
 from bandscope.plans.speed import latest_speed
-from bandscope.sinks.tables import path_exists
+from bandscope.sinks.tables import published_run, read_published
 from bandscope.sources.tables import INPUT_SCHEMAS, read_table, table_path
 
 
@@ -207,8 +207,8 @@ def check_map_consistency(
     """
     inputs = inputs or CheckInputs(spark, base_dir, out_dir)
     stored = state_map_path(spark, base_dir, out_dir)
-    if path_exists(spark, stored):
-        published = spark.read.parquet(stored)
+    if published_run(spark, stored):
+        published = read_published(spark, stored)
     else:
         published = state_map_job(spark, base_dir, out_dir, costs=inputs.costs(), summary=inputs.summary())
     published = published.select("state_usps", F.col("cheapest_technology").alias("map_value"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bandscope.operators import market as ops
-from bandscope.sinks.tables import output_root, publish, replace_partitions
+from bandscope.sinks.tables import output_root, publish, published_run, replace_partitions
 from bandscope.sources.tables import read_table
 from bandscope.sources.csv_files import read_csv_tree
 from bandscope.sources.tables import INPUT_SCHEMAS
@@ -51,7 +51,9 @@ def state_summary_refresh(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Refresh the published availability summary for ``states`` from the offers under ``base_dir``."""
-    table = table or f"{output_root(spark, out_dir, base_dir)}/availability_summary"
+    if table is None:
+        published = f"{output_root(spark, out_dir, base_dir)}/availability_summary"
+        table = published_run(spark, published) or published
     return refresh_states(spark, read_table(spark, base_dir, "offers"), table, states)
 
 

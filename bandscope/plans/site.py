@@ -15,7 +15,7 @@ from bandscope.plans.market import availability_summary, cost_comparison
 from bandscope.plans.speed import latest_speed, trend_pivot
 from bandscope.plans.subsidy import comparison
 from bandscope.sinks.exports import export_geojson, export_report_rows
-from bandscope.sinks.tables import output_root, publish
+from bandscope.sinks.tables import finish_run, new_run, output_root, publish
 from bandscope.sources.boundaries import allowed_regions
 from bandscope.sources.tables import read_table
 
@@ -169,7 +169,7 @@ def state_map_job(
 def site_report_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> dict[str, str]:
     """Write the cost, speed, trend and income report rows as JSON lines, one folder each.
 
-    Returns the folder of each row kind.
+    Returns this run's folder of each row kind.
     """
     root = output_root(spark, out_dir, base_dir)
     kinds = {
@@ -180,8 +180,9 @@ def site_report_export(spark: SparkSession, base_dir: str, out_dir: str | None =
     }
     folders = {}
     for kind, rows in kinds.items():
-        folders[kind] = f"{root}/site_rows/{kind}"
+        folders[kind] = new_run(f"{root}/site_rows/{kind}")
         export_report_rows(rows(spark, base_dir), folders[kind])
+        finish_run(spark, folders[kind])
     return folders
 
 

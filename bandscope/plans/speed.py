@@ -47,11 +47,17 @@ def market_tests(spark: SparkSession, base_dir: str, wanted: Sequence[tuple[str,
     return points_in_regions(tiles, state_regions(spark, base_dir)).drop("state_usps").distinct()
 
 
+def quarterly_tiles(spark: SparkSession, base_dir: str, periods: Sequence[tuple[int, int]] | None = None) -> DataFrame:
+    """Tiles of every quarter, or of the (year, quarter) ``periods`` only."""
+    tiles = read_table(spark, base_dir, "tiles").select(*TILE_COLUMNS)
+    if periods is None:
+        return tiles
+    return tiles.where(reduce(or_, ((F.col("year") == y) & (F.col("quarter") == q) for y, q in periods)))
+
+
 def trend(spark: SparkSession, base_dir: str, periods: Sequence[tuple[int, int]] | None = None) -> DataFrame:
     """Per (state, network, year, quarter) medians over every quarter, or ``periods`` only, with the change."""
-    tiles = read_table(spark, base_dir, "tiles").select(*TILE_COLUMNS)
-    if periods is not None:
-        tiles = tiles.where(reduce(or_, ((F.col("year") == y) & (F.col("quarter") == q) for y, q in periods)))
+    tiles = quarterly_tiles(spark, base_dir, periods)
     return ops.period_change(summarise_matched(tiles, state_regions(spark, base_dir)))
 
 

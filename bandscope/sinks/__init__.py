@@ -5,6 +5,7 @@ from bandscope.sinks.tables import (
     output_root,
     overwrite_partitions,
     publish,
+    read_published,
     replace_partitions,
     scratch_path,
 )
@@ -16,6 +17,7 @@ __all__ = [
     "output_root",
     "overwrite_partitions",
     "publish",
+    "read_published",
     "replace_partitions",
     "scratch_path",
 ]

@@ -10,12 +10,19 @@ checkpoint directory (``spark.checkpoint.dir``), which on a cluster is the
 shared folder every executor can reach; there each input folder has a folder
 of its own, so results from different inputs stand side by side.  Only in
 local mode, and only when no checkpoint folder is set, a temporary one is made.
+
+Every run of a job writes a fresh folder, ``<table>.runs/<time>-<id>``, and
+publishes it at the end by a mark inside.  A table's name stands for its newest
+published run (:func:`read_published`): frames read from earlier runs stay
+readable, and a run that fails leaves the table as it was.  Runs are never
+deleted here; remove old ones when nothing reads them any more.
 """
 
 from __future__ import annotations
 
 import hashlib
 import tempfile
+import time
 import uuid
 from urllib.parse import unquote
 
@@ -24,6 +31,9 @@ from pyspark.sql.types import StructType
 
 OUTPUT_DIR_CONF = "spark.bandscope.output.dir"
 
+#: Empty file that marks a run's folder as published; Spark's readers pass over it.
+PUBLISHED = "_PUBLISHED"
+
 
 def _checkpoint_dir(spark: SparkSession) -> str | None:
     """The session's checkpoint folder.
@@ -76,30 +86,69 @@ def publish(
     partition_by: list[str] | None = None,
     schema: StructType | None = None,
 ) -> DataFrame:
-    """Overwrite the table at ``path`` with ``df`` and return it read back.
+    """Write ``df`` as the newest run of the table at ``path`` and return it read back.
 
     The read-back keeps the column order and types of ``df`` (partition
     columns included), so a partitioned table reads back like the frame that
     was written.
     """
-    columns = df.columns
+    spark, columns = df.sparkSession, df.columns
     out_schema = schema or df.schema
+    run = new_run(path)
     if partition_by:
         # Rebalance on the partition columns: adaptive execution groups each
         # partition value's rows into few tasks (few files per partition) and
         # splits a value that holds a large share of the rows across several
         # tasks, so a hot state never lands on a single writer.
-        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(run)
     else:
-        df.write.mode("overwrite").parquet(path)
-    spark = df.sparkSession
-    return spark.read.schema(out_schema).parquet(path).select(*columns)
+        df.write.parquet(run)
+    finish_run(spark, run)
+    return spark.read.schema(out_schema).parquet(run).select(*columns)
+
+
+def _runs_folder(path: str) -> str:
+    return f"{path.rstrip('/')}.runs"
+
+
+def new_run(path: str) -> str:
+    """A fresh folder name for a run of the table at ``path``; later runs sort after earlier ones."""
+    return f"{_runs_folder(path)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def finish_run(spark: SparkSession, run: str) -> None:
+    """Publish a run whose files are all written."""
+    fs, mark = _file_system(spark, f"{run}/{PUBLISHED}")
+    fs.create(mark).close()
+
+
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and ``path`` as it wants it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def published_run(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest published run of the table at ``path``; None if there is none."""
+    fs, folder = _file_system(spark, _runs_folder(path))
+    if not fs.exists(folder):
+        return None
+    for run in sorted((status.getPath().toString() for status in fs.listStatus(folder)), reverse=True):
+        if path_exists(spark, f"{run}/{PUBLISHED}"):
+            return run
+    return None
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The table at ``path`` as its newest published run left it."""
+    run = published_run(spark, path)
+    if run is None:
+        raise FileNotFoundError(f"nothing has been published at {path}")
+    return spark.read.parquet(run)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return bool(fs.exists(hpath))
 
 

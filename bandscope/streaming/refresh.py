@@ -1,12 +1,12 @@
 """Streaming refreshes: recompute the summaries a batch of new files touches.
 
 Both jobs land each micro-batch (as weighted offer rows, or as tiles matched
-to their state) in a table partitioned by its summary key and by batch id,
-written with dynamic partition overwrite, so a replayed batch rewrites the
-same files instead of adding a copy.  The keys a
-batch touches (states, or network type and quarter) are few, so they are
-collected to parameterise the partition-pruned recomputation, which always
-reads every landed file of a touched key, never just the new batch.
+to their state) in merged runs partitioned by the summary key, see
+:mod:`bandscope.streaming.landing`: however many small batches arrive, a key has
+few files, and a replayed batch adds nothing.  The keys a batch touches (states,
+or network type and quarter) are few, so they are collected to parameterise the
+partition-pruned recomputation, which always reads all landed rows of a touched
+key, never just the new batch.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from bandscope.sources.boundaries import allowed_regions
 from bandscope.sources.streams import read_table_stream, stream_key
 from bandscope.sources.tables import read_table
 from bandscope.sources.tiles import TILE_COLUMNS
+from bandscope.streaming.landing import land
 
 
 def offers_state_refresh_stream(
@@ -34,26 +35,21 @@ def offers_state_refresh_stream(
     """Keep the availability summary current as offer files arrive.
 
     Each batch is landed as weighted rows (identical state, label, brand and
-    speeds counted together; see :func:`market_ops.weighted_offers`) by
-    (state, batch); every touched state is recomputed from all of its landed
+    speeds counted together; see :func:`market_ops.weighted_offers`); every touched state is recomputed from all of its landed
     weighted rows, which hold everything the exact summary needs in far fewer
     rows than the filings, and its summary partition is replaced.
     Returns the summary table.
     """
     root = output_root(spark, out_dir)
     key = stream_key(base_dir, "offers")
-    landed = f"{root}/offers_stream_landed/{key}"
+    landed = f"{root}/offers_stream_runs/{key}"
     summary = f"{root}/offers_stream_summary/{key}"
     checkpoint = f"{root}/_checkpoints/offers_state_refresh/{key}"
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        rows = market_ops.weighted_offers(market_ops.resolve_offers(batch)).withColumn("batch_id", F.lit(batch_id))
-        overwrite_partitions(rows, landed, ["state_usps", "batch_id"])
-        landed_rows = spark.read.schema(rows.schema).parquet(landed)
-        touched = [
-            r["state_usps"]
-            for r in landed_rows.where(F.col("batch_id") == batch_id).select("state_usps").distinct().collect()
-        ]
+        offers = market_ops.resolve_offers(batch)
+        landed_rows = land(market_ops.weighted_offers(offers), landed, batch_id, ["state_usps"], market_ops.merge_weighted)
+        touched = [r["state_usps"] for r in offers.select("state_usps").distinct().collect()]
         if not touched:
             return
         all_rows = landed_rows.where(F.col("state_usps").isin(touched))
@@ -77,8 +73,8 @@ def tiles_quarter_refresh_stream(
 ) -> DataFrame:
     """Keep the quarterly speed trend current as tile files arrive.
 
-    Each batch's tiles are matched to their state once and landed by (type,
-    year, quarter, batch); every touched quarter is recomputed from all of its
+    Each batch's tiles are matched to their state once and landed by type,
+    year and quarter; every touched quarter is recomputed from all of its
     landed matched tiles (no second spatial join) and its summary partition
     replaced.  The trend rows of the touched quarters, and of every
     later quarter of the same network type, are then rewritten, since their
@@ -86,7 +82,7 @@ def tiles_quarter_refresh_stream(
     """
     root = output_root(spark, out_dir)
     key = stream_key(base_dir, "tiles")
-    landed = f"{root}/tiles_stream_landed/{key}"
+    landed = f"{root}/tiles_stream_runs/{key}"
     quarters = f"{root}/tiles_stream_quarters/{key}"
     trend_table = f"{root}/tiles_stream_trend/{key}"
     checkpoint = f"{root}/_checkpoints/tiles_quarter_refresh/{key}"
@@ -94,8 +90,7 @@ def tiles_quarter_refresh_stream(
     qkeys = ["network_type", "year", "quarter"]
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        matched = points_in_regions(batch.select(*TILE_COLUMNS), regions).withColumn("batch_id", F.lit(batch_id))
-        overwrite_partitions(matched, landed, ["type", "year", "quarter", "batch_id"])
+        tiles = land(points_in_regions(batch.select(*TILE_COLUMNS), regions), landed, batch_id, ["type", "year", "quarter"])
         # Quarters of the batch's raw tiles, matched or not (bounded by
         # network types times quarters).
         touched = sorted(
@@ -104,8 +99,7 @@ def tiles_quarter_refresh_stream(
         )
         if not touched:
             return
-        tiles = spark.read.schema(matched.schema).parquet(landed).where(speed_ops.select_quarters(touched))
-        fresh = speed_ops.speed_summary(tiles)
+        fresh = speed_ops.speed_summary(tiles.where(speed_ops.select_quarters(touched)))
         summary = replace_partitions(spark, quarters, fresh, qkeys, touched)
         # The quarter list is bounded by network types times quarters.
         present = sorted(

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bandscope.operators import reliability as ops
-from bandscope.sinks.tables import output_root
+from bandscope.sinks.tables import output_root, publish, read_published
 from bandscope.sources.streams import read_table_stream, stream_key
+from bandscope.streaming.landing import land
 
 
 def _paths(spark: SparkSession, base_dir: str, out_dir: str | None, table: str) -> tuple[str, str]:
@@ -42,34 +43,6 @@ def sample_ingest_stream(
     return spark.read.parquet(table).select(*ops.SAMPLE_COLUMNS)
 
 
-def _summary_stream(
-    spark: SparkSession,
-    base_dir: str,
-    out_dir: str | None,
-    table_name: str,
-    median_of,
-    max_files_per_trigger: int | None,
-) -> DataFrame:
-    table, checkpoint = _paths(spark, base_dir, out_dir, table_name)
-    logs = read_table_stream(spark, base_dir, "probe_logs", max_files_per_trigger=max_files_per_trigger)
-    running = ops.samples(logs).groupBy("label").agg(*ops.summary_aggregates(median_of))
-
-    def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        # Complete mode hands over the whole summary every batch, so
-        # overwriting is idempotent when a batch is replayed.
-        ops.round_summary(batch).write.mode("overwrite").parquet(table)
-
-    query = (
-        running.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(publish_batch)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.parquet(table).select(*ops.SUMMARY_COLUMNS)
-
-
 def reliability_stream(
     spark: SparkSession,
     base_dir: str,
@@ -79,10 +52,21 @@ def reliability_stream(
 ) -> DataFrame:
     """Keep the per-label summary over all history current as probe logs arrive.
 
-    Exact medians keep every distinct value per label in the state store;
-    see :func:`reliability_stream_approx` for a bounded-memory variant.
+    The history is a table of value counts that each batch adds to, not stream
+    state, so exact medians cost no memory; see
+    :func:`reliability_stream_approx` for a variant that keeps no history.
     """
-    return _summary_stream(spark, base_dir, out_dir, "reliability_live", None, max_files_per_trigger)
+    table, checkpoint = _paths(spark, base_dir, out_dir, "reliability_counted")
+    logs = read_table_stream(spark, base_dir, "probe_logs", max_files_per_trigger=max_files_per_trigger)
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        counts = land(ops.value_counts(ops.samples(batch)), f"{table}-counts", batch_id, combine=ops.merge_value_counts)
+        publish(ops.summary_from_counts(counts), table)
+
+    logs.writeStream.option("checkpointLocation", checkpoint).foreachBatch(refresh).trigger(
+        availableNow=True
+    ).start().awaitTermination()
+    return read_published(spark, table).select(*ops.SUMMARY_COLUMNS)
 
 
 def reliability_stream_approx(
@@ -95,10 +79,20 @@ def reliability_stream_approx(
 ) -> DataFrame:
     """Like :func:`reliability_stream`, with approximate medians in bounded memory.
 
+    The whole summary is stream state, a bounded sketch per label and metric.
     The medians come from ``percentile_approx``; each is one of the label's
     values with rank error at most ``1 / accuracy`` of the value count.
     All other columns are exact.
     """
-    return _summary_stream(
-        spark, base_dir, out_dir, "reliability_live_approx", ops.approx_median(accuracy), max_files_per_trigger
-    )
+    table, checkpoint = _paths(spark, base_dir, out_dir, "reliability_live_approx")
+    logs = read_table_stream(spark, base_dir, "probe_logs", max_files_per_trigger=max_files_per_trigger)
+    running = ops.samples(logs).groupBy("label").agg(*ops.summary_aggregates(ops.approx_median(accuracy)))
+
+    def publish_batch(batch: DataFrame, batch_id: int) -> None:
+        # Complete mode hands over the whole summary every batch.
+        publish(ops.round_summary(batch), table)
+
+    running.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish_batch).trigger(
+        availableNow=True
+    ).start().awaitTermination()
+    return read_published(spark, table).select(*ops.SUMMARY_COLUMNS)

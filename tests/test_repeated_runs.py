@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from bandscope.plans import market, quality, site, subsidy
-from bandscope.plans.speed import trend_pivot
+from bandscope.plans.speed import PIVOT_PERIODS, quarterly_tiles
 from bandscope.sinks import tables
+from bandscope.sinks.tables import publish, read_published
 from bandscope.sources.tables import read_table
 from bandscope.sources.zipped import _member_tables
 from bandscope.streaming.reliability import sample_ingest_stream
@@ -68,8 +69,7 @@ def test_a_stale_map_is_found_and_left_alone(spark, tmp_path):
     base, out = data_dir("sf0.001"), str(tmp_path)
     assert quality.check_map_consistency(spark, base, out).count() == 0
     path = site.state_map_path(spark, base, out)
-    stale = spark.read.parquet(path).withColumn("cheapest_technology", F.lit("Semaphore")).checkpoint()
-    stale.write.mode("overwrite").parquet(path)
+    stale = publish(read_published(spark, path).withColumn("cheapest_technology", F.lit("Semaphore")), path)
     for _ in range(2):
         assert quality.check_map_consistency(spark, base, out).count() == stale.count()
 
@@ -105,7 +105,7 @@ def test_scans(spark):
     from bandscope.plans.institutions import institution_summary
 
     assert planned(institution_summary(spark, base)).count("FileScan parquet") == 1
-    pivot = trend_pivot(spark, base)._jdf.queryExecution().toString()
+    pivot = quarterly_tiles(spark, base, PIVOT_PERIODS)._jdf.queryExecution().toString()
     assert "quarter" in pivot.partition("PushedFilters: [")[2].partition("]")[0]
 
 
@@ -116,3 +116,22 @@ def test_site_rows_export(spark, tmp_path):
     income = rows.where("kind = 'income'").select("state", "income", "year")
     assert sorted(map(str, income.collect())) == sorted(map(str, site.site_income_rows(spark, base).collect()))
     assert {r[0] for r in rows.select("kind").distinct().collect()} == {"cost", "speed", "trend", "income"}
+
+
+def test_an_earlier_result_stays_readable(spark, tmp_path):
+    path = str(tmp_path / "numbers")
+    first = publish(spark.range(3).toDF("n"), path)
+    second = publish(first.selectExpr("n + 10 AS n"), path)
+    assert sorted(r.n for r in first.collect()) == [0, 1, 2]
+    assert sorted(r.n for r in second.collect()) == [10, 11, 12]
+    assert sorted(r.n for r in read_published(spark, path).collect()) == [10, 11, 12]
+
+
+def test_a_failed_run_leaves_the_table(spark, tmp_path):
+    path = str(tmp_path / "numbers")
+    with pytest.raises(FileNotFoundError, match="nothing has been published"):
+        read_published(spark, path)
+    publish(spark.range(3).toDF("n"), path)
+    with pytest.raises(Exception, match="broken row"):
+        publish(spark.range(9).selectExpr("if(id = 8, raise_error('broken row'), id) AS n"), path)
+    assert sorted(r.n for r in read_published(spark, path).collect()) == [0, 1, 2]

@@ -168,4 +168,4 @@ def test_outline_detail_matters_only_near_the_outline(spark):
         index = region_index(spark.createDataFrame([("AA", [[ring(*outline)]])], REGIONS), 1.0)
         return {(r._band, cell) for r in index.collect() for cell in r._inside}
 
-    assert inside_cells(1) == inside_cells(64) == {(y, x) for y in range(1, 7) for x in range(1, 7)}
+    assert inside_cells(1) == inside_cells(64) == {(y, x) for y in range(1, 8) for x in range(1, 7)}

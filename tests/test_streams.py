@@ -11,6 +11,7 @@ from bandscope.operators import reliability as rel_ops
 from bandscope.plans import market, speed
 from bandscope.sources.tables import read_table
 from bandscope.streaming import refresh, reliability
+from bandscope.streaming.landing import land as land_batch
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -96,3 +97,18 @@ def test_tiles_refresh_stream_handles_a_late_quarter(spark, tmp_path):
     land(tiles.where(late), folder)
     trend = refresh.tiles_quarter_refresh_stream(spark, base, out, boundaries_dir=data_dir("sf0.01"))
     assert_same_rows(trend, speed.trend(spark, data_dir("sf0.01")))
+
+
+def test_many_small_batches_leave_few_files(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("state", "v").agg(F.sum("n").alias("n"))
+
+    folder, expected = tmp_path / "runs", {}
+    for batch_id in range(50):
+        state, v = "AR" if batch_id % 3 else "KS", batch_id % 5
+        expected[state, v] = expected.get((state, v), 0) + 1
+        rows = spark.createDataFrame([(state, v, 1)], "state string, v int, n long").coalesce(1)
+        for _ in range(2 if batch_id in (7, 12, 49) else 1):  # some batches are repeated
+            landed = land_batch(rows, str(folder), batch_id, ["state"], add_up)
+    assert {(r.state, r.v): r.n for r in add_up(landed).collect()} == expected
+    assert len(list(folder.rglob("state=AR/*.parquet"))) <= 6
