@@ -26,14 +26,21 @@ SHORT = 70
 MOST_LINKED = 0.3
 #: Share of stop words from which a block is good, and below which it is bad outside an article.
 GOOD_STOPS, BAD_STOPS = 0.25, 0.1
+#: Sentence ends that make a block good in a language without stop words here.
+MANY_SENTENCES = 2
 
-#: Frequent function words of English, German, French and Spanish.
+#: Frequent function words of English, German, French, Spanish, Italian, Portuguese, Dutch, Polish and Russian.
 STOP_WORDS = frozenset(
     """
     a an and are as at be but by for from has have he in is it of on or that the this to was were which with you
     aber als auch auf aus bei das dem den der des die ein eine er es für im ist mit nicht sich sie und von war zu
     au aux avec ce dans de des du elle en est et il je la le les mais ne pas par plus pour que qui se sur un une
     al como con del el ella era los las lo más no para pero por se ser su sus una uno y
+    anche che chi da dal della delle di gli ha i il lei nel nella non per più sono sul tra un
+    ao com da das do dos e ele em foi mais mas na nas nos o os não pela pelo são seu sua um uma
+    aan bij deze dit door een het hij ik maar naar niet om ook op te uit van voor werd zij
+    ale był była do jak jest już na nie od oraz po przez się tak to w z za że
+    а был была были в во для его ее из и как к на не но о она они от по с так то у что это я
     """.split()
 )
 BLOCKS = frozenset(
@@ -58,6 +65,11 @@ FURNITURE = re.compile(
     sidebar|social|sponsor\w*|subscribe|widget)($|[\s_-])""",
     re.IGNORECASE | re.VERBOSE,
 )
+#: Ids of reader comments.  Other ids of headings name what the heading is about.
+COMMENT_IDS = re.compile(r"comments?|respond|disqus\w*", re.IGNORECASE)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: The end of a sentence in any script.
+SENTENCE_END = re.compile(r"[.!?\u0589\u061F\u06D4\u0964\u1362\u3002\uFF01\uFF1F]")
 #: Names that say how a page is laid out around an element, not what the element is.
 LAYOUT = re.compile(
     r"(?:(?<=[\s_-])|^)(?:(?:has|no|with|without)[_-]\S*|(?:left|right)[_-]sidebar(?!\S))", re.IGNORECASE
@@ -71,6 +83,23 @@ class Block:
     text: str
     linked: int
     in_article: bool
+    heading: bool = False
+
+
+def is_furniture(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether an element's class, role or id names a menu, notice, advert or reader comments.
+
+    The id of a section must be such a name as a whole, that of a heading only
+    one for comments: they are anchors, such as ``related-work``, more often.
+    """
+    named = dict(attrs)
+    ids = named.get("id") or ""
+    if tag in HEADINGS and not COMMENT_IDS.fullmatch(ids):
+        ids = ""
+    elif tag == "section" and re.search(r"[\s_-]", ids):
+        ids = ""
+    names = " ".join(v for v in (named.get("class"), ids, named.get("role")) if v)
+    return bool(names and tag not in ("html", "body", "article", "main") and FURNITURE.search(LAYOUT.sub("", names)))
 
 
 class HolderReader(HTMLParser):
@@ -115,13 +144,14 @@ class BlockReader(HTMLParser):
         self.blocks: list[Block] = []
         self.parts: list[str] = []
         self.linked = self.links = self.articles = 0
+        self.heading = False
         self.skipped, self.depth = "", 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append(Block(text, self.linked, self.articles > 0))
-        self.parts, self.linked = [], 0
+            self.blocks.append(Block(text, self.linked, self.articles > 0, self.heading))
+        self.parts, self.linked, self.heading = [], 0, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.skipped in OFTEN_OPEN and tag in BLOCKS:
@@ -131,16 +161,15 @@ class BlockReader(HTMLParser):
         if self.skipped:
             self.depth += tag == self.skipped
             return
-        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         page_header = tag == "header" and not self.articles
-        furniture = names and tag not in ("html", "body", "article", "main") and FURNITURE.search(LAYOUT.sub("", names))
-        furniture = furniture and self.getpos() not in self.holders
+        furniture = is_furniture(tag, attrs) and self.getpos() not in self.holders
         if tag not in VOID and (tag in LEFT_OUT or page_header or furniture):
             self.end_block()
             self.skipped, self.depth = tag, 1
             self.by_name = tag not in LEFT_OUT and not page_header
         elif tag in BLOCKS or tag == "header":
             self.end_block()
+            self.heading = tag in HEADINGS
             self.articles += tag in ("article", "main")
         elif tag == "br":
             self.parts.append(" ")
@@ -168,13 +197,15 @@ class BlockReader(HTMLParser):
 def first_pass(block: Block) -> bool | None:
     """True for text, False for furniture, None where neighbours decide."""
     if block.linked > MOST_LINKED * len(block.text):
-        return False
+        return None if block.heading and block.in_article else False
     if len(block.text) < SHORT:
         return None
     words = re.findall(r"\w+", block.text.lower())
     stops = sum(w in STOP_WORDS for w in words) / max(1, len(words))
     if stops >= GOOD_STOPS:
         return True
+    if not stops and len(SENTENCE_END.findall(block.text)) >= MANY_SENTENCES:
+        return True  # prose in a language without a list here
     return None if stops >= BAD_STOPS or block.in_article else False
 
 

@@ -51,7 +51,6 @@ def fit_budget(lengths: Sequence[int], counts: Sequence[int], budget: int) -> li
         more = min(counts[i] - taken[i], max(0, left - reserve) // lengths[i])
         taken[i] += more
         left -= more * lengths[i]
-    # Bit s of a reachable set says that some choice of the items so far has s words.
     items = []
     for i, (n, c) in enumerate(zip(lengths, counts)):
         spare, size = min(c - taken[i], left // n), 1
@@ -59,16 +58,30 @@ def fit_budget(lengths: Sequence[int], counts: Sequence[int], budget: int) -> li
             items.append((i, min(size, spare)))
             spare -= size
             size *= 2
-    reachable, full = [1], (1 << (left + 1)) - 1
-    for i, copies in items:
-        reachable.append((reachable[-1] | reachable[-1] << lengths[i] * copies) & full)
-        if reachable[-1] >> left:
+
+    # Bit s of a reachable set says that some choice of the items so far has s words.
+    def with_item(reachable: int, item: tuple[int, int]) -> int:
+        return (reachable | reachable << lengths[item[0]] * item[1]) & full
+
+    # Only every so many sets are kept; those between are made again on the way back.
+    reachable, full, every = 1, (1 << (left + 1)) - 1, math.isqrt(len(items)) + 1
+    kept, used = [], 0
+    for used, item in enumerate(items, 1):
+        if used % every == 1 or every == 1:
+            kept.append(reachable)
+        reachable = with_item(reachable, item)
+        if reachable >> left:
             break
-    best = reachable[-1].bit_length() - 1
-    for (i, copies), before in zip(reversed(items[: len(reachable) - 1]), reversed(reachable[:-1])):
-        if not before >> best & 1:
-            taken[i] += copies
-            best -= lengths[i] * copies
+    best = reachable.bit_length() - 1
+    for block in reversed(range(len(kept))):
+        some = items[block * every : min(used, (block + 1) * every)]
+        before = [kept[block]]
+        for item in some[:-1]:
+            before.append(with_item(before[-1], item))
+        for (i, copies), earlier in zip(reversed(some), reversed(before)):
+            if not earlier >> best & 1:
+                taken[i] += copies
+                best -= lengths[i] * copies
     return taken
 
 
@@ -149,6 +162,7 @@ def mix(
     )
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("size")
         total, target = int(group.source_size.iloc[0]), float(group.target.iloc[0])
         passes = int(target // total)
         extra = fit_budget(group["size"].tolist(), group["n"].tolist(), int(round(target)) - passes * total)

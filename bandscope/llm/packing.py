@@ -91,9 +91,11 @@ def encoder(tokenizer_json: str) -> Callable[[str], np.ndarray]:
     """Text to ids, as unsigned 32-bit numbers, by a byte-level BPE tokenizer file.
 
     The vocabulary runs in tiktoken, which gives the ids that the tokenizers
-    library gives for the same file, three times faster.
+    library gives for the same file, three times faster.  It gives up on texts
+    with a million white-space characters in a row; those go to that library.
     """
     import tiktoken
+    from tokenizers import Tokenizer
 
     content, letters = json.loads(tokenizer_json), _byte_letters()
     special = {t["content"]: t["id"] for t in content.get("added_tokens", ())}
@@ -101,7 +103,14 @@ def encoder(tokenizer_json: str) -> Callable[[str], np.ndarray]:
         bytes(letters[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special
     }
     encoding = tiktoken.Encoding("bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
-    return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(Tokenizer.from_str(tokenizer_json).encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
 
 
 def pack(

@@ -55,8 +55,13 @@ def candidates(text: str | None) -> list[tuple[str, int, int, str]]:
     found += [("access", *m.span(), m[0]) for m in ACCESS_KEY.finditer(text)]
     found += [("hex", *m.span(), m[0]) for m in HEX_RUN.finditer(text)]
     covered = sorted((start, end) for _, start, end, _ in found)
+    place = covered_to = 0
     for m in OPAQUE.finditer(text):
-        if looks_random(m[0]) and not any(start < m.end() and m.start() < end for start, end in covered):
+        # Both lists rise, so the furthest end of the spans that start before this one's end decides.
+        while place < len(covered) and covered[place][0] < m.end():
+            covered_to = max(covered_to, covered[place][1])
+            place += 1
+        if covered_to <= m.start() and looks_random(m[0]):
             found.append(("opaque", *m.span(), m[0]))
     order = (*BASE_KINDS, "opaque")
     return sorted(found, key=lambda s: (s[1], order.index(s[0])))
