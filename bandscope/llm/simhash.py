@@ -111,11 +111,13 @@ def near_duplicates(
     max_bits: int = 3,
     id_col: str = "doc_id",
     text_col: str = "text",
+    content_col: str | None = None,
 ) -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most ``max_bits`` differing bits.
 
-    Returns one row per input row: ``doc_id``, ``fingerprint`` (16 hex digits)
-    and ``component_id``, the smallest id its group reaches.
+    Returns one row per input row: ``doc_id``, ``fingerprint`` (16 hex digits),
+    ``component_id``, the smallest id its group reaches, and, if given,
+    ``content_col``, a number that tells apart rows that share an id.
 
     * A text with fewer than ``shingle_words`` words is one shingle; a null text
       or one without words has fingerprint zero, which links like any other.
@@ -128,18 +130,24 @@ def near_duplicates(
     def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "print"])
-
-    narrow = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    printed = materialize(narrow.mapInArrow(prints, f"doc_id {id_type}, print long"), "fingerprints")
-    nodes = materialize(printed.groupBy("print").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
-
-    components = connected_components(_links(nodes.where("node is not null"), max_bits))
-    grouped = nodes.join(components, "node", "left").select(
-        "print", F.coalesce("component", "node").alias("component_id")
+            columns = [batch.column(0), *batch.columns[2:], pa.array(found.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", *content, "print"])
+
+    content = [content_col] if content_col else []
+    narrow = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), *content)
+    types = f"doc_id {id_type}, {f'{content_col} long, ' if content else ''}print long"
+    printed = materialize(narrow.mapInArrow(prints, types), "fingerprints")
+    # Fingerprints are the nodes, so documents that share an id stay apart.
+    nodes = materialize(printed.groupBy("print").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    components = connected_components(_links(nodes.select("print", F.col("print").alias("node")), max_bits))
+    linked = components.join(nodes, F.col("node") == F.col("print")).select("print", "component", "first_id")
+    names = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    linked = linked.join(names, "component").select("print", "component_id")
+    grouped = nodes.join(linked.withColumn("linked", F.lit(True)), "print", "left").select(
+        "print", F.when(F.col("linked"), F.col("component_id")).otherwise(F.col("first_id")).alias("component_id")
     )
     return printed.join(grouped, "print").select(
-        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id", *content
     )
 
 
@@ -231,8 +239,13 @@ def _links(nodes: DataFrame, max_bits: int) -> DataFrame:
 def drop_near_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each near-duplicate group left: the one with the smallest id.
 
-    Rows with a null id stay, since nothing can name them.
+    Rows with a null id stay, since nothing can name them.  Rows are matched to
+    their groups by id and text, so different texts of one id are judged apart.
     """
-    grouped = near_duplicates(docs, id_col=id_col, text_col=text_col)
-    dropped = grouped.where("doc_id != component_id").select(F.col("doc_id").alias("_dropped_id"))
-    return docs.join(dropped, F.col(id_col) == F.col("_dropped_id"), "left_anti")
+    keyed = docs.withColumn("_content", F.xxhash64(text_col))
+    grouped = near_duplicates(keyed, id_col=id_col, text_col=text_col, content_col="_content")
+    dropped = grouped.where("doc_id != component_id").select(
+        F.col("doc_id").alias("_dropped_id"), F.col("_content").alias("_dropped_content")
+    )
+    same = (F.col(id_col) == F.col("_dropped_id")) & (F.col("_content") == F.col("_dropped_content"))
+    return keyed.join(dropped, same, "left_anti").drop("_content")

@@ -85,3 +85,15 @@ def test_components_of_a_long_chain(spark):
 
 def test_empty_table(make_docs):
     assert near_duplicates(make_docs([])).count() == 0
+
+
+def test_null_and_repeated_ids_link_by_their_texts(make_docs):
+    from bandscope.llm.simhash import drop_near_copies
+
+    first, second = "one two three four five six", "entirely other words stand in this text"
+    rows = [(None, first), (5, first), (5, second), (3, second), (8, "nothing like the rest of them at all")]
+    found = {(r.doc_id, r.component_id) for r in near_duplicates(make_docs(rows)).collect()}
+    assert found == {(None, 5), (5, 5), (5, 3), (3, 3), (8, 8)}
+    kept = {(r.doc_id, r.text) for r in drop_near_copies(make_docs(rows)).collect()}
+    assert kept == {(None, first), (5, first), (3, second), (8, rows[-1][1])}
+    assert {r.component_id for r in near_duplicates(make_docs([(None, first), (None, first)])).collect()} == {None}
