@@ -34,6 +34,7 @@ def deduplicate(
     docs: DataFrame,
     index: str | None = None,
     *,
+    delivery: str | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
     buckets: int = 64,
@@ -47,6 +48,9 @@ def deduplicate(
     ``group_size`` (rows of this delivery with this text), ``kept`` and
     ``text_sha256``.
 
+    ``delivery`` names this set of documents.  Running a named delivery again
+    gives the same decisions, also after a failure: what it brought is its own.
+
     * Of equal texts in one delivery the row with the largest id stays.  A text
       that an earlier delivery brought keeps the id it has in the index, and
       none of the new rows stays.
@@ -55,9 +59,9 @@ def deduplicate(
     * An empty table gives an empty result.  Other columns are not read.
     """
     spark: SparkSession = docs.sparkSession
-    delivery = uuid.uuid4().hex
+    delivery = delivery or uuid.uuid4().hex
     path = None if index else scratch_path(spark, "text-digests")
-    index = index or f"text_digests_{delivery}"
+    index = index or f"text_digests_{uuid.uuid4().hex}"
     digests = materialize(
         docs.select(F.col(id_col).alias("doc_id"), F.unhex(text_digest(text_col)).alias("digest")), "digests"
     )
@@ -74,6 +78,8 @@ def deduplicate(
         groups.join(standing.hint("merge"), "digest").select("digest", "standing_id", "is_new", "group_size"),
         "digest-groups",
     )
+    if path:
+        spark.sql(f"DROP TABLE {index}")
     return digests.join(decided, "digest").select(
         "doc_id",
         F.col("standing_id").alias("keep_id"),

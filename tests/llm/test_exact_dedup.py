@@ -46,3 +46,19 @@ def test_no_python_in_the_plan(make_docs):
 
 def test_empty_table(make_docs):
     assert deduplicate(make_docs([])).count() == 0
+
+
+def test_a_repeated_delivery_decides_the_same(spark, make_docs):
+    index = "digests_of_repeated_delivery"
+    deduplicate(make_docs([(1, "old")]), index, delivery="monday")
+    docs = make_docs([(2, "old"), (3, "new"), (4, "new")])
+    runs = [sorted(map(tuple, deduplicate(docs, index, delivery="tuesday").collect())) for _ in range(2)]
+    assert runs[0] == runs[1]
+    assert {r[0]: r[3] for r in runs[0]} == {2: False, 3: False, 4: True}
+    spark.sql(f"DROP TABLE {index}")
+
+
+def test_no_tables_are_left_behind(spark, make_docs):
+    before = len(spark.catalog.listTables())
+    assert deduplicate(make_docs([(1, "a"), (2, "a")])).where("kept").count() == 1
+    assert len(spark.catalog.listTables()) == before
