@@ -2,51 +2,41 @@
 
 Spark's CSV reader binds columns by position, so files whose headers list
 the same columns in another order would be silently swapped.  The reader
-here lists the files, reads each file's header line (metadata only, one line
-per file), and reads each group of files sharing a header with a schema built
-from that header, so every column binds by name.  Groups are then unioned by
+here lists the files, lets executors read their header lines, and reads each
+group of files sharing a header with a schema built from that header, so every
+column binds by name; the driver opens no file.  Groups are then unioned by
 name; a column a group lacks is null, and a missing state is taken from the
 file's folder (``nj_fixed`` gives ``NJ``).
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from bandscope.sources.remote import file_paths, open_file
 
-def _list_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    found = []
-    it = fs.listFiles(root, True)
-    while it.hasNext():
-        path = it.next().getPath().toString()
-        name = path.rsplit("/", 1)[-1]
-        if name.lower().endswith(suffix) and not name.startswith((".", "_")):
-            found.append(path)
-    return sorted(found)
 
+#: Bytes of a file that its header line is looked for in at a time.
+HEADER_BYTES = 1 << 16
 
-def _header(spark: SparkSession, path: str) -> tuple[str, ...]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    stream = fs.open(hpath)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        line = reader.readLine() or ""
-    finally:
-        stream.close()
-    return tuple(c.strip().strip('"').lstrip("﻿") for c in line.split(","))
+
+def _headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The column names of each file."""
+    for batch in batches:
+        names = []
+        for path in batch.column(0).to_pylist():
+            line = b""
+            with open_file(path) as file:
+                while b"\n" not in line and (more := file.read(HEADER_BYTES)):
+                    line += more
+            first = line.split(b"\n")[0].decode("utf-8-sig")
+            names.append([c.strip().strip('"') for c in first.split(",")])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.list_(pa.string()))], ["path", "header"])
 
 
 def folder_state(path: Column) -> Column:
@@ -75,18 +65,15 @@ def read_csv_tree(
     within its file; such files are read whole, one task each.  No files is an
     error.
     """
-    files = _list_files(spark, folder, suffix)
-    if not files:
+    files = file_paths(spark, folder, suffix).mapInArrow(_headers, "path string, header array<string>")
+    groups = files.groupBy("header").agg(F.sort_array(F.collect_list("path"))).collect()
+    if not groups:
         raise FileNotFoundError(f"no {suffix} files under {folder}")
     aliases = dict(aliases or {})
     types = {f.name: f.dataType for f in schema.fields}
-    groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
-    with ThreadPoolExecutor(max_workers=32) as pool:  # one line of each file
-        for path, header in zip(files, pool.map(lambda path: _header(spark, path), files)):
-            groups[header].append(path)
 
     parts = []
-    for header, paths in groups.items():
+    for header, paths in sorted(groups, key=lambda group: group[1]):
         named = [aliases.get(c, c) for c in header]
         file_schema = StructType([StructField(n, types.get(n, StringType()), True) for n in named])
         df = (

@@ -1,26 +1,22 @@
 """Availability filings delivered as zip archives of CSV files.
 
-Spark's CSV reader does not open zip archives, so archives are read with the
-``binaryFile`` source and unpacked on the executors with ``mapInArrow``:
-each archive is one task's work (archives do not split), members stream
-through Arrow's CSV reader with declared column types, and every row is
-stamped with its state.  Archives are spread over tasks, so ingest scales
-with the number of archives.  ``binaryFile`` holds a whole archive in
-memory and refuses files over 2 GB; larger deliveries should be split.
+Spark's CSV reader does not open zip archives.  Executors list the members of
+each archive from its directory, then every member is a task of its own: it is
+unpacked as a stream and goes through Arrow's CSV reader block by block, with
+declared column types and its state stamped on every row.  So a task holds one
+block, whatever the size of the archive, and a large archive is read by many.
 """
 
 from __future__ import annotations
 
-import io
-import sys
 import zipfile
 from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.csv as pacsv
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+from bandscope.sources.remote import file_paths, open_file
 from bandscope.sources.tables import INPUT_SCHEMAS
 
 # Arrow types of the offers columns, matching the declared Spark schema.
@@ -77,20 +73,21 @@ def _offers_table(table: pa.Table, member: str, state: str) -> pa.Table:
     return pa.Table.from_arrays(columns, schema=_ARROW_SCHEMA)
 
 
-def _unzip_batches(batches):
+def _list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content").to_pylist()
-        for path, content in zip(paths, contents):
-            state = _archive_state(path)
+        for path in batch.column(0).to_pylist():
+            with open_file(path) as file, zipfile.ZipFile(file) as archive:
+                members = [name for name in archive.namelist() if name.lower().endswith(".csv")]
+            yield pa.RecordBatch.from_pydict({"path": [path] * len(members), "member": pa.array(members, pa.string())})
+
+
+def _read_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, member in zip(*(c.to_pylist() for c in batch.columns)):
             folder = path.rstrip("/").split("/")[-2]
-            with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                for member in archive.namelist():
-                    if not member.lower().endswith(".csv"):
-                        continue
-                    with archive.open(member) as file:
-                        for table in _member_tables(file, f"{folder}/{member}", state):
-                            yield from table.to_batches(max_chunksize=65536)
+            with open_file(path) as file, zipfile.ZipFile(file) as archive, archive.open(member) as rows:
+                for table in _member_tables(rows, f"{folder}/{member}", _archive_state(path)):
+                    yield from table.to_batches(max_chunksize=65536)
 
 
 def read_zipped_offers(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,16 +96,8 @@ def read_zipped_offers(spark: SparkSession, folder: str) -> DataFrame:
     A row without a state takes the upper-cased prefix of its archive's
     folder; ``source_file`` is ``<folder>/<member>``.  No archives is an error.
     """
-    archives = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.zip")
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .select("path", "content")
-    )
-    # Ship the unpacking code with the task, so executors need no copy of
-    # this package.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    if archives.select("path").limit(1).count() == 0:
+    archives = file_paths(spark, folder, ".zip")
+    if archives.isEmpty():
         raise FileNotFoundError(f"no zip archives under {folder}")
-    return archives.mapInArrow(_unzip_batches, INPUT_SCHEMAS["offers"])
+    members = archives.mapInArrow(_list_members, "path string, member string")
+    return members.repartition(max(1, members.count())).mapInArrow(_read_members, INPUT_SCHEMAS["offers"])
