@@ -346,3 +346,42 @@ def award_source_profile(comparison: DataFrame) -> DataFrame:
         F.col("rows").alias("states"),
         F.col("median_value").alias("median_pct_change"),
     )
+
+
+def reconciliation_causes(
+    flagged: DataFrame, awards: DataFrame, legacy: DataFrame, funding: DataFrame, unattributed: DataFrame, shared: DataFrame
+) -> DataFrame:
+    """Per flagged state of :func:`reconcile`: what may explain its gap.
+
+    ``superseded``: the project total is within a dollar of the ``legacy`` award,
+    so the projects still carry old figures.  ``unattributed``: projects without
+    locations; the gap is also given without their dollars (the Unknown label of
+    ``funding``).  ``shared``: ``state_usps`` and ``location_id`` of locations
+    filed under several projects.
+    """
+    unknown = funding.where(F.col("technology_label") == UNKNOWN_PROJECT_LABEL)
+    parts = [
+        awards.select("state_usps", F.col("source").alias("award_source")),
+        legacy.select("state_usps", F.col("amount").alias("legacy_award_usd")),
+        unattributed.groupBy("state_usps").agg(F.count(F.lit(1)).alias("unattributed_projects")),
+        unknown.select("state_usps", F.col("bead_support_usd").alias("unattributed_usd")),
+        shared.groupBy("state_usps").agg(F.count_distinct("location_id").alias("shared_locations")),
+    ]
+    known = flagged
+    for part in parts:
+        known = known.join(part, ["state_usps"], "left")
+    none = F.lit(0).cast("long")
+    without = F.col("granular_project_total_usd") - F.coalesce("unattributed_usd", F.lit(0.0))
+    return known.select(
+        "state_usps",
+        "granular_project_total_usd",
+        "site_state_total_usd",
+        "pct_diff",
+        "award_source",
+        "legacy_award_usd",
+        (F.abs(F.col("granular_project_total_usd") - F.col("legacy_award_usd")) < 1).alias("superseded"),
+        F.coalesce("unattributed_projects", none).alias("unattributed_projects"),
+        F.coalesce("unattributed_usd", F.lit(0.0)).alias("unattributed_usd"),
+        round_half_even(pct_change(without, "site_state_total_usd"), 1).alias("pct_diff_attributed"),
+        F.coalesce("shared_locations", none).alias("shared_locations"),
+    )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from bandscope.plans.market_sql import OFFERS_RESOLVED_SQL, TECH_LABEL
-from bandscope.plans.sql_parts import div, rnd
+from bandscope.plans.sql_parts import div, nan_null, rnd
 from bandscope.plans.subsidy_sql import PROVISIONAL_AWARDS_SQL
 
 _MEETS = "coalesce(max_advertised_download_speed >= 100 AND max_advertised_upload_speed >= 20, false)"
@@ -66,3 +66,41 @@ FROM top t JOIN brand b ON b.state_usps = t.state_usps AND b.technology_label =
            LEFT JOIN known k ON k.state_usps = t.state_usps AND k.technology_label = t.technology_label
 WHERE t.place = 1
 """
+
+EXCLUSION_CLAIMS_SQL = f"""
+WITH u AS (SELECT DISTINCT state AS state_usps, reason, location_id FROM unfunded
+           WHERE location_id IS NOT NULL AND state IS NOT NULL),
+good AS (SELECT location_id, bool_and(technology IN (60, 61)) AS satellite FROM ({OFFERS_RESOLVED_SQL}) o
+         WHERE {_MEETS} GROUP BY location_id),
+f AS (SELECT u.*, u.location_id IN (SELECT location_id FROM offers) AS filed, g.location_id IS NOT NULL AS served, satellite,
+             u.location_id IN (SELECT location_id FROM locations WHERE project_id IN (SELECT project_id FROM projects)) AS funded
+      FROM u LEFT JOIN good g ON u.location_id = g.location_id),
+d AS (SELECT *, funded OR (reason = 3 AND filed) OR (reason IN (5, 6) AND NOT served) AS doubtful FROM f)
+SELECT state_usps, reason, count(*) AS locations, count(*) FILTER (WHERE filed) AS filed_locations,
+       count(*) FILTER (WHERE served) AS served_locations, count(*) FILTER (WHERE satellite) AS satellite_only_locations,
+       count(*) FILTER (WHERE funded) AS funded_locations, count(*) FILTER (WHERE doubtful) AS doubtful_locations,
+       count(*) FILTER (WHERE doubtful) / count(*) * 100 AS doubtful_pct
+FROM d GROUP BY state_usps, reason
+"""
+
+_PLAIN_COMPANY = "trim(regexp_replace(regexp_replace(lower({}), '[.,]', '', 'g'), '\\s+', ' ', 'g'))"
+_COMPANY = f"regexp_replace({_PLAIN_COMPANY}, '( (llc|inc|holdings|cooperative|electric membership corporation))+$', '')"
+
+AWARD_WINNER_SQL = f"""
+WITH p AS (SELECT {_COMPANY.format('subgrantee')} AS company, state AS state_usps, project_id,
+                  coalesce({nan_null('bead_support')}, 0) AS usd FROM projects),
+o AS (SELECT {_COMPANY.format('brand_name')} AS company, * FROM ({OFFERS_RESOLVED_SQL}) r),
+total AS (SELECT state_usps, sum(usd) AS usd FROM p GROUP BY state_usps),
+won AS (SELECT company, state_usps, count(*) AS projects, sum(usd) AS support_usd FROM p GROUP BY ALL),
+funded AS (SELECT DISTINCT company, state_usps, location_id FROM locations l JOIN p ON l.project_id = p.project_id),
+served AS (SELECT DISTINCT company, location_id FROM o WHERE {_MEETS}),
+fl AS (SELECT f.company, f.state_usps, count(*) AS n, count(s.location_id) AS own
+       FROM funded f LEFT JOIN served s ON f.company = s.company AND f.location_id = s.location_id GROUP BY ALL),
+filed AS (SELECT company, state_usps, count(DISTINCT location_id) AS n FROM o GROUP BY ALL)
+SELECT won.company, won.state_usps, projects, support_usd, {div('support_usd', 'total.usd')} * 100 AS state_support_pct,
+       coalesce(fl.n, 0) AS funded_locations, coalesce(filed.n, 0) AS filed_locations, filed.n IS NULL AS newcomer,
+       coalesce(own, 0) AS self_served_locations
+FROM won JOIN total ON won.state_usps = total.state_usps
+LEFT JOIN fl ON won.company = fl.company AND won.state_usps = fl.state_usps
+LEFT JOIN filed ON won.company = filed.company AND won.state_usps = filed.state_usps
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bandscope.operators import market as ops
+from bandscope.operators.claims import satellite_only_costs
 from bandscope.operators.topn import spread_summary
 from bandscope.sinks.tables import output_root, publish
 from bandscope.sources.tables import read_table
@@ -58,6 +59,12 @@ def cost_comparison_job(spark: SparkSession, base_dir: str, out_dir: str | None
     return publish(cost_comparison(spark, base_dir), f"{output_root(spark, out_dir, base_dir)}/cost_comparison")
 
 
+def satellite_only_cost_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish each state's locations with satellite service alone, and what they pay beyond wired prices."""
+    costs = satellite_only_costs(offers_resolved(spark, base_dir), cost_comparison(spark, base_dir))
+    return publish(costs, f"{output_root(spark, out_dir, base_dir)}/satellite_only_cost")
+
+
 # ---------------------------------------------------------------- queries over the above
 
 

@@ -163,3 +163,19 @@ SELECT state_usps AS state, technology_label AS tech, provider,
 FROM ({COST_COMPARISON_SQL}) c
 """
 
+
+SATELLITE_ONLY_COST_SQL = f"""
+WITH l AS (
+  SELECT state_usps, location_id, list(DISTINCT technology) FILTER (
+           WHERE max_advertised_download_speed >= 100 AND max_advertised_upload_speed >= 20) AS codes
+  FROM ({OFFERS_RESOLVED_SQL}) o GROUP BY state_usps, location_id),
+n AS (SELECT state_usps, count(*) AS locations, count(*) FILTER (WHERE list_has_any(codes, [40, 50])) AS wired_locations,
+             count(*) FILTER (WHERE len(codes) > 0 AND list_has_all([60, 61], codes)) AS satellite_only_locations
+      FROM l GROUP BY state_usps),
+c AS (SELECT state_usps, min(monthly_price_usd) FILTER (WHERE technology_label = 'LEO Satellite') AS satellite_monthly_usd,
+             min(monthly_price_usd) FILTER (WHERE technology_label IN ('Fiber', 'Cable')) AS wired_monthly_usd
+      FROM ({COST_COMPARISON_SQL}) k GROUP BY state_usps)
+SELECT n.*, satellite_monthly_usd, wired_monthly_usd, satellite_monthly_usd - wired_monthly_usd AS extra_monthly_usd,
+       (satellite_monthly_usd - wired_monthly_usd) * 12 * satellite_only_locations AS extra_yearly_usd
+FROM n LEFT JOIN c ON n.state_usps = c.state_usps
+"""

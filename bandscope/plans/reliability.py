@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bandscope.operators import reliability as ops
+from bandscope.operators.episodes import incidents
 from bandscope.operators.speed import speed_summary
 from bandscope.operators.standing import share_below
 from bandscope.plans.speed import AS_OF, LOOKBACK, market_tests
@@ -37,6 +38,11 @@ def reliability_report_job(spark: SparkSession, base_dir: str, out_dir: str | No
     return publish(summary, f"{output_root(spark, out_dir, base_dir)}/reliability_summary")
 
 
+def incident_log_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish each connection's incidents: when measurements began to fail, and when all worked again."""
+    return publish(incidents(samples(spark, base_dir)), f"{output_root(spark, out_dir, base_dir)}/incidents")
+
+
 def market_overlay_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish where each label's own speed and latency stand among the market's latest tests."""
     latest = latest_tile_quarters(spark, base_dir, AS_OF, LOOKBACK)

@@ -62,3 +62,15 @@ SELECT label, type AS network_type, d AS personal_down_mbps, u AS personal_up_mb
        CASE WHEN l IS NOT NULL THEN 100.0 * count(*) FILTER (WHERE avg_lat_ms > l) / count(*) END AS latency_ahead_pct
 FROM own, t GROUP BY label, type, d, u, l
 """
+
+INCIDENT_LOG_SQL = f"""
+WITH s AS (SELECT label, ts, bool_and(download_mbps IS NULL) AS d, bool_and(upload_mbps IS NULL) AS u,
+                  bool_and(latency_avg_ms IS NULL) AS p
+           FROM ({SAMPLES_SQL}) r GROUP BY label, ts),
+n AS (SELECT *, lead(ts) OVER w AS next_ts, count(*) FILTER (WHERE NOT (d OR u OR p)) OVER w AS run
+      FROM s WINDOW w AS (PARTITION BY label ORDER BY ts ROWS UNBOUNDED PRECEDING))
+SELECT label, min(ts) AS start_ts, max(ts) AS last_ts, arg_max_null(next_ts, ts) AS recovered_ts,
+       arg_max_null(next_ts, ts) - min(ts) AS duration_s, count(*) AS samples, count(*) FILTER (WHERE d) AS download_failures,
+       count(*) FILTER (WHERE u) AS upload_failures, count(*) FILTER (WHERE p) AS ping_failures
+FROM n WHERE d OR u OR p GROUP BY label, run
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bandscope.operators import speed as ops
+from bandscope.operators.episodes import slow_areas
 from bandscope.operators.spatial import points_in_regions
 from bandscope.plans.market import availability_summary
 from bandscope.sinks.tables import output_root, publish, scratch_path
@@ -78,6 +79,12 @@ def speed_trend_job(spark: SparkSession, base_dir: str, out_dir: str | None = No
     )
 
 
+def slow_area_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the areas below state level with their quarters under 100/20 Mbps."""
+    tiles = read_table(spark, base_dir, "tiles").select("quadkey", "type", "year", "quarter", "avg_d_kbps", "avg_u_kbps")
+    return publish(slow_areas(tiles), f"{output_root(spark, out_dir, base_dir)}/slow_areas")
+
+
 # ---------------------------------------------------------------- queries
 
 

@@ -123,3 +123,23 @@ SELECT state_usps AS state, upper(substr(network_type, 1, 1)) || substr(network_
        {rnd(finite('q3_median_down_mbps'), 1)} AS q3, {finite('pct_12')} AS pct12, {finite('pct_23')} AS pct
 FROM ({TREND_PIVOT_SQL}) p
 """
+
+SLOW_AREA_SQL = """
+WITH q AS (SELECT substr(quadkey, 1, 9) AS area, type AS network_type, year, quarter,
+                  median(avg_d_kbps) / 1000 AS d, median(avg_u_kbps) / 1000 AS u
+           FROM tiles GROUP BY ALL),
+s AS (SELECT *, coalesce(d < 100 OR u < 20, false) AS slow,
+             row_number() OVER (PARTITION BY area, network_type ORDER BY year DESC, quarter DESC) AS age FROM q),
+r AS (SELECT *, count(*) FILTER (WHERE NOT slow) OVER (PARTITION BY area, network_type ORDER BY age) AS later_fast,
+             count(*) FILTER (WHERE NOT slow) OVER (PARTITION BY area, network_type ORDER BY age DESC) AS run FROM s),
+longest AS (SELECT area, network_type, max(n) AS n
+            FROM (SELECT area, network_type, run, count(*) FILTER (WHERE slow) AS n FROM r GROUP BY ALL) GROUP BY ALL)
+SELECT r.area, r.network_type, count(*) AS quarters, count(*) FILTER (WHERE slow) AS slow_quarters,
+       any_value(n) AS longest_slow_run, count(*) FILTER (WHERE later_fast = 0) AS current_slow_run,
+       arg_max(year, age) FILTER (WHERE later_fast = 0) AS slow_since_year,
+       arg_max(quarter, age) FILTER (WHERE later_fast = 0) AS slow_since_quarter,
+       max(year) FILTER (WHERE age = 1) AS latest_year, max(quarter) FILTER (WHERE age = 1) AS latest_quarter,
+       max(d) FILTER (WHERE age = 1) AS latest_down_mbps, max(u) FILTER (WHERE age = 1) AS latest_up_mbps
+FROM r JOIN longest l ON r.area = l.area AND r.network_type = l.network_type
+GROUP BY r.area, r.network_type
+"""

@@ -10,9 +10,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from bandscope.operators import market as market_ops
 from bandscope.operators import subsidy as ops
+from bandscope.operators.claims import award_winners, company_offers
 from bandscope.operators.topn import result_profile, spread_summary
-from bandscope.plans.market import availability_summary
-from bandscope.sinks.tables import output_root, publish
+from bandscope.plans.market import availability_summary, offers_resolved
+from bandscope.sinks.tables import output_root, publish, scratch_path
 from bandscope.sources.csv_files import read_csv_tree
 from bandscope.sources.tables import read_table
 
@@ -99,6 +100,32 @@ def funding_reconciliation_job(spark: SparkSession, base_dir: str, out_dir: str
     return publish(rec, f"{output_root(spark, out_dir, base_dir)}/funding_reconciliation")
 
 
+def reconciliation_causes_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish what may explain each flagged gap between project totals and the published award."""
+    projects, locations = read_table(spark, base_dir, "projects"), read_table(spark, base_dir, "locations")
+    # A few rows per state that three parts below read.
+    split = publish(funding(spark, base_dir), scratch_path(spark, "funding"))
+    detail = ops.region_totals(split)
+    shared = locations.join(ops.multi_project_locations(locations), ["location_id"], "left_semi").select("project_id", "location_id")
+    causes = ops.reconciliation_causes(
+        ops.reconcile(detail, comparison(spark, base_dir, region_totals=detail)).where("flagged"),
+        awards(spark, base_dir, detail),
+        ops.first_figure_value(read_table(spark, base_dir, "state_figures"), "legacy_award"),
+        split,
+        ops.unattributed_projects(projects, locations),
+        shared.join(projects, ["project_id"]).select(F.col("state").alias("state_usps"), "location_id"),
+    )
+    return publish(causes, f"{output_root(spark, out_dir, base_dir)}/reconciliation_causes")
+
+
+def award_winner_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish which companies win subsidies in each state, and what they serve there already."""
+    projects = read_table(spark, base_dir, "projects")
+    filed = publish(company_offers(offers_resolved(spark, base_dir), projects), scratch_path(spark, "company-offers"))
+    winners = award_winners(projects, read_table(spark, base_dir, "locations"), filed)
+    return publish(winners, f"{output_root(spark, out_dir, base_dir)}/award_winners")
+
+
 # ---------------------------------------------------------------- queries
 
 

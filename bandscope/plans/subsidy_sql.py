@@ -157,3 +157,23 @@ FROM r GROUP BY flagged
 UNION ALL
 SELECT NULL, true, CAST(count(DISTINCT state_usps) AS BIGINT), median(pct_diff) FROM r
 """
+
+RECONCILIATION_CAUSES_SQL = f"""
+WITH r AS (SELECT * FROM ({FUNDING_RECONCILIATION_SQL}) x WHERE flagged),
+legacy AS (SELECT coalesce(state_usps, state) AS state_usps, arg_min(TRY_CAST(value AS DOUBLE), (source_file, line)) AS usd
+           FROM state_figures WHERE figure = 'legacy_award' GROUP BY 1),
+lost AS (SELECT state_usps, count(*) AS n FROM ({UNATTRIBUTED_PROJECTS_SQL}) u GROUP BY state_usps),
+dollars AS (SELECT state_usps, bead_support_usd AS usd FROM ({FUNDING_SQL}) f WHERE technology_label = '{UNKNOWN_PROJECT_LABEL}'),
+twice AS (SELECT p.state AS state_usps, count(DISTINCT l.location_id) AS n
+          FROM locations l JOIN projects p ON l.project_id = p.project_id
+          WHERE l.location_id IN (SELECT location_id FROM ({MULTI_PROJECT_LOCATIONS_SQL}) m) GROUP BY 1)
+SELECT r.* EXCLUDE (flagged), a.source AS award_source, legacy.usd AS legacy_award_usd,
+       abs(granular_project_total_usd - legacy.usd) < 1 AS superseded, coalesce(lost.n, 0) AS unattributed_projects,
+       coalesce(dollars.usd, 0.0) AS unattributed_usd,
+       {rnd(div('granular_project_total_usd - coalesce(dollars.usd, 0) - site_state_total_usd', 'site_state_total_usd') + ' * 100.0', 1)}
+         AS pct_diff_attributed,
+       coalesce(twice.n, 0) AS shared_locations
+FROM r LEFT JOIN ({PROVISIONAL_AWARDS_SQL}) a ON r.state_usps = a.state_usps
+LEFT JOIN legacy ON r.state_usps = legacy.state_usps LEFT JOIN lost ON r.state_usps = lost.state_usps
+LEFT JOIN dollars ON r.state_usps = dollars.state_usps LEFT JOIN twice ON r.state_usps = twice.state_usps
+"""

@@ -23,6 +23,8 @@ from bandscope.plans import (
     quality_sql,
     reliability,
     reliability_sql,
+    release,
+    release_sql,
     site,
     speed,
     speed_sql,
@@ -95,6 +97,13 @@ CASES = {
     "reliability_stream": (reliability_streams.reliability_stream, reliability_sql.RELIABILITY_SUMMARY_SQL),
     "offers_state_refresh_stream": (refresh_streams.offers_state_refresh_stream, market_sql.AVAILABILITY_SUMMARY_SQL),
     "tiles_quarter_refresh_stream": (refresh_streams.tiles_quarter_refresh_stream, speed_sql.SPEED_TREND_SQL),
+    "satellite_only_cost_job": (market.satellite_only_cost_job, market_sql.SATELLITE_ONLY_COST_SQL),
+    "exclusion_claims_job": (exclusions.exclusion_claims_job, coverage_sql.EXCLUSION_CLAIMS_SQL),
+    "award_winner_job": (subsidy.award_winner_job, coverage_sql.AWARD_WINNER_SQL),
+    "reconciliation_causes_job": (subsidy.reconciliation_causes_job, subsidy_sql.RECONCILIATION_CAUSES_SQL),
+    "slow_area_job": (speed.slow_area_job, speed_sql.SLOW_AREA_SQL),
+    "site_release_job": (release.site_release_job, release_sql.SITE_RELEASE_SQL),
+    "incident_log_job": (reliability.incident_log_job, reliability_sql.INCIDENT_LOG_SQL),
     "check_required_columns": (quality.check_required_columns, quality_sql.CHECK_REQUIRED_COLUMNS_SQL),
     "check_domain_values": (quality.check_domain_values, quality_sql.CHECK_DOMAIN_VALUES_SQL),
     "check_state_coverage": (quality.check_state_coverage, quality_sql.CHECK_STATE_COVERAGE_SQL),
@@ -108,6 +117,8 @@ CASES = {
 }
 
 WRITES = {
+    "satellite_only_cost_job", "exclusion_claims_job", "award_winner_job", "reconciliation_causes_job", "slow_area_job",
+    "incident_log_job", "site_release_job",
     "coverage_gap_job", "funded_overlap_job", "top_provider_job", "institution_speed_job", "market_overlay_job",
     "offer_ingest", "availability_summary_job", "cost_comparison_job", "funding_allocation_job",
     "provisional_awards_job", "award_comparison_job", "funding_reconciliation_job", "exclusion_summary_job",
