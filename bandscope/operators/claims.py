@@ -78,12 +78,15 @@ def company_name(name: Column) -> Column:
 def company_offers(offers: DataFrame, projects: DataFrame) -> DataFrame:
     """Locations that companies with projects file, per state, and whether each has adequate service.
 
-    Names are compared once per brand, not once per filing.
+    Names are compared once per brand, not once per filing; a semi-join with the
+    winners would move below the distinct brands and compare every filing's name.
     """
     winners = projects.select(company_name(F.col("subgrantee")).alias("company")).distinct()
-    brands = offers.select("brand_name").distinct().withColumn("company", company_name(F.col("brand_name")))
+    # Never null, or Spark would test each filing's compared name for null before it takes distinct brands.
+    company = F.coalesce(company_name(F.col("brand_name")), F.lit(""))
+    brands = offers.select("brand_name").distinct().withColumn("company", company)
     return (
-        offers.join(brands.join(winners, ["company"], "left_semi"), ["brand_name"])
+        offers.join(brands.join(winners, ["company"]), ["brand_name"])
         .groupBy("company", "state_usps", "location_id")
         .agg(F.bool_or(meets_standard()).alias("served"))
     )
