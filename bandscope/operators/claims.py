@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bandscope.functions.exprs import nan_to_null, safe_ratio
 from bandscope.operators.coverage import meets_standard
+from bandscope.sinks.tables import publish, scratch_path
 
 SATELLITE_CODES = (60, 61)
 #: Reasons that a filing contradicts: there is no real location.
@@ -80,13 +81,16 @@ def company_offers(offers: DataFrame, projects: DataFrame) -> DataFrame:
 
     Names are compared once per brand, not once per filing; a semi-join with the
     winners would move below the distinct brands and compare every filing's name.
+    The winners' brands are stored, so Spark knows how small they are and sends
+    them to the filings; dealing filings by brand would give a large brand's to one task.
     """
     winners = projects.select(company_name(F.col("subgrantee")).alias("company")).distinct()
     # Never null, or Spark would test each filing's compared name for null before it takes distinct brands.
     company = F.coalesce(company_name(F.col("brand_name")), F.lit(""))
     brands = offers.select("brand_name").distinct().withColumn("company", company)
+    winning = publish(brands.join(winners, ["company"]), scratch_path(offers.sparkSession, "winning-brands"))
     return (
-        offers.join(brands.join(winners, ["company"]), ["brand_name"])
+        offers.join(winning, ["brand_name"])
         .groupBy("company", "state_usps", "location_id")
         .agg(F.bool_or(meets_standard()).alias("served"))
     )

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from bandscope.operators.claims import company_offers
 from bandscope.plans import exclusions, income, institutions, market, reliability, speed, subsidy
 from tests.conftest import data_dir
 
@@ -88,3 +90,23 @@ def test_partitioned_tiles_are_pruned_by_quarter(spark, tmp_path):
     assert "year" in partition_filters and "quarter" in partition_filters
     expected = speed.tile_scan(spark, data_dir("sf0.01"))
     assert sorted(map(tuple, scan.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_filings_are_not_dealt_by_brand(spark):
+    offers = spark.range(20_000).select(
+        F.concat(F.lit("Brand "), F.col("id") % 1000).alias("brand_name"),
+        F.lit("AR").alias("state_usps"),
+        F.col("id").alias("location_id"),
+        F.lit(100.0).alias("max_advertised_download_speed"),
+        F.lit(20.0).alias("max_advertised_upload_speed"),
+    )
+    projects = spark.range(1000).select(F.concat(F.lit("Brand "), F.col("id"), F.lit(" LLC")).alias("subgrantee"))
+    # Below the size of the filings, above that of the brands.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        filed = company_offers(offers, projects)
+        text = plan_text(filed)
+        assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text, text
+        assert filed.where("served").count() == 20_000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
